@@ -14,8 +14,10 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.plans import current, customers, sales
+from strata.functions.text import method_key
+from strata.plans import current, customers, quality, sales
 from strata.plans.context import silver_contract, silver_with_lineage
+from strata.sources.tables import ENTITY_COLUMNS, LandedTables
 from strata.workspace import scratch_dir
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -188,3 +190,108 @@ def customers_without_sales_job(spark: SparkSession, root: str, as_of: date = da
     return customers.customers_without_sales(
         current.current_sales(spark, root), current.current_customers(spark, root), as_of
     )
+
+
+# Quality, lineage and audit ------------------------------------------------------
+
+def _bronze(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    return LandedTables(spark, root).landed_rows(entity)
+
+
+def bronze_column_profile_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        quality.column_profile_approx(_bronze(spark, root, e), e, list(ENTITY_COLUMNS[e]))
+        for e in ENTITY_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def contract_preflight_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return quality.contract_preflight(t.contract_fields(), t.landed_files())
+
+
+def rows_per_source_file_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return quality.rows_per_source_file(t.landed_rows("vendas"), t.landed_files())
+
+
+def schema_drift_report_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    return quality.schema_drift_report(t.landed_files(), t.contract_fields())
+
+
+def unread_landed_objects_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unread_landed_objects(LandedTables(spark, root).landed_files())
+
+
+def quarantine_rejected_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the quarantine table of rejected sales rows beside silver and return it."""
+    rows = quality.quarantine(
+        _bronze(spark, root, "vendas"), silver_contract(spark, root, "vendas"), list(ENTITY_COLUMNS["vendas"])
+    )
+    return _write_read(spark, rows, "quarantine_vendas")
+
+
+def cast_failure_report_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        quality.cast_failure_report(_bronze(spark, root, e), silver_contract(spark, root, e), e)
+        for e in ENTITY_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def silver_column_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        quality.silver_column_profile(silver_with_lineage(spark, root, e), silver_contract(spark, root, e), e)
+        for e in ENTITY_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def bronze_silver_reconciliation_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        quality.reconciliation(_bronze(spark, root, e), silver_contract(spark, root, e), e)
+        for e in ENTITY_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def late_rows_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_rows_report(silver_with_lineage(spark, root, "vendas"))
+
+
+def freshness_report_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        quality.freshness(_bronze(spark, root, e), silver_with_lineage(spark, root, e), e, biz)
+        for e, biz in (("vendas", "data_venda"), ("clientes", "data_cadastro"))
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def data_quality_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        quality.quality_scorecard(_bronze(spark, root, e), silver_contract(spark, root, e), e, list(ENTITY_COLUMNS[e]))
+        for e in ENTITY_COLUMNS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def redelivered_files_job(spark: SparkSession, root: str) -> DataFrame:
+    t = LandedTables(spark, root)
+    parts = [quality.redelivered_files(t.raw(e), e, list(ENTITY_COLUMNS[e])) for e in ENTITY_COLUMNS]
+    return parts[0].unionByName(parts[1])
+
+
+# Approximate summaries ---------------------------------------------------------
+
+def daily_active_customers_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_active_customers_approx(current.current_sales(spark, root))
+
+
+def sale_value_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.sale_value_quantiles(current.current_sales(spark, root), method_key(F.col("metodo_pagto")))
+
+
+def heavy_hitter_customers_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    return quality.heavy_hitters(current.current_sales(spark, root))
