@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import method_key
-from strata.plans import current, customers, quality, sales
-from strata.plans.context import silver_contract, silver_with_lineage
+from strata.operators.audit import ingest_timestamp, processed_timestamp
+from strata.operators.contract import apply_contract
+from strata.plans import compaction, current, customers, publish, quality, refine, sales
+from strata.plans.ingest import read_bronze, write_bronze
+from strata.plans.context import contracts, silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
-from strata.workspace import scratch_dir
+from strata.workspace import run_timestamp, scratch_dir
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 T1 = datetime(2026, 3, 1, tzinfo=timezone.utc)
@@ -295,3 +298,132 @@ def sale_value_quantiles_approx_job(spark: SparkSession, root: str) -> DataFrame
 
 def heavy_hitter_customers_approx_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.heavy_hitters(current.current_sales(spark, root))
+
+
+# Lake layers and catalog tables ----------------------------------------------------
+
+def write_bronze_from_landed(spark: SparkSession, root: str, entity: str, run_ts: datetime | None = None) -> str:
+    """Write an entity's landed rows as its bronze Parquet folder; return the folder."""
+    rows = LandedTables(spark, root).landed_rows(entity).drop("_landed_at")
+    path = scratch_dir(spark, f"bronze_{entity}")
+    write_bronze(ingest_timestamp(rows, run_ts or run_timestamp()), path)
+    return path
+
+
+def bronze_to_silver_job(spark: SparkSession, root: str, entity: str = "vendas", strict: bool = False) -> DataFrame:
+    """Build the silver folder from the bronze folder by the silver contract; return it read back."""
+    bronze = write_bronze_from_landed(spark, root, entity)
+    silver = scratch_dir(spark, f"silver_{entity}")
+    refine.bronze_to_silver(spark, bronze, silver, silver_contract(spark, root, entity), strict=strict)
+    return spark.read.parquet(silver)
+
+
+def bronze_to_silver_strict_job(spark: SparkSession, root: str) -> DataFrame:
+    """Strict silver build: fails, writing nothing, if any value cannot be cast."""
+    return bronze_to_silver_job(spark, root, "vendas", strict=True)
+
+
+def contract_tables_job(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
+    return publish.contract_tables(spark, contracts(spark, root), env)
+
+
+def publish_silver_job(spark: SparkSession, root: str, entity: str = "vendas") -> DataFrame:
+    silver = bronze_to_silver_job(spark, root, entity)
+    return publish.publish_into_contract_table(spark, silver, silver_contract(spark, root, entity))
+
+
+def typed_bronze_table_job(spark: SparkSession, root: str, entity: str = "vendas") -> DataFrame:
+    """Fill bronze.bronze_<entity> with bronze text cast to the bronze contract types."""
+    bronze = read_bronze(spark, write_bronze_from_landed(spark, root, entity))
+    contract = contracts(spark, root).get("bronze", entity)
+    return publish.publish_into_contract_table(spark, refine.typed_bronze_frame(bronze, contract), contract)
+
+
+def required_guard_job(spark: SparkSession, root: str, entity: str = "vendas") -> DataFrame:
+    """Null counts of REQUIRED columns over every cast bronze row; load only if all are zero."""
+    contract = silver_contract(spark, root, entity)
+    bronze = read_bronze(spark, write_bronze_from_landed(spark, root, entity))
+    rows = processed_timestamp(refine.typed_bronze_frame(bronze, contract), run_timestamp())
+    try:
+        return publish.guarded_load(spark, rows, contract)
+    except publish.LoadRefused:
+        return publish.required_null_counts(rows, contract)
+
+
+def _silver_sales(spark: SparkSession, root: str, cutoff: datetime | None = None) -> DataFrame:
+    rows = LandedTables(spark, root).landed_rows("vendas")
+    if cutoff is not None:
+        rows = rows.where(F.col("_landed_at") <= F.lit(cutoff))
+    return refine.silver_frame(rows.drop("_landed_at"), silver_contract(spark, root, "vendas"))
+
+
+def _day_counts(df: DataFrame, day: str) -> DataFrame:
+    return df.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def day_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write silver sales with one folder per sale day; return rows per day read back."""
+    contract = silver_contract(spark, root, "vendas")
+    path = scratch_dir(spark, "silver_vendas_by_day")
+    publish.write_day_partitioned(_silver_sales(spark, root), path, contract.partition_field)
+    return _day_counts(spark.read.parquet(path), contract.partition_field)
+
+
+def clustered_write_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write each sale day as one file sorted by the cluster keys; return each row's place in its file."""
+    contract = silver_contract(spark, root, "vendas")
+    day = contract.partition_field
+    path = scratch_dir(spark, "silver_vendas_clustered")
+    publish.write_day_partitioned(_silver_sales(spark, root), path, day, contract.cluster_fields)
+    back = spark.read.parquet(path)
+    return back.select(
+        F.col(day).alias("day"), *contract.cluster_fields, F.col("_metadata.row_index").alias("file_rank")
+    )
+
+
+def sales_day_range_job(
+    spark: SparkSession, root: str, start: date = date(2025, 11, 24), end: date = date(2025, 11, 30)
+) -> DataFrame:
+    """Rows of the day-partitioned silver table within [start, end], reading only those days."""
+    contract = silver_contract(spark, root, "vendas")
+    day = contract.partition_field
+    path = scratch_dir(spark, "silver_vendas_by_day")
+    publish.write_day_partitioned(_silver_sales(spark, root), path, day)
+    return read_day_range(spark, path, day, start, end).select(*contract.column_names)
+
+
+def read_day_range(spark: SparkSession, path: str, day: str, start: date, end: date) -> DataFrame:
+    """Read a day-partitioned folder for [start, end]; the filter prunes partitions."""
+    return spark.read.parquet(path).where(F.col(day).between(F.lit(start), F.lit(end)))
+
+
+def late_day_reload_job(spark: SparkSession, root: str, t0: datetime = T0, t1: datetime = T1) -> DataFrame:
+    """Rebuild only the sale days touched by files landed in (t0, t1]; return rows per day."""
+    contract = silver_contract(spark, root, "vendas")
+    day = contract.partition_field
+    path = scratch_dir(spark, "silver_vendas_reload")
+    publish.write_day_partitioned(_silver_sales(spark, root, t0), path, day)
+    reload_touched_days(spark, root, path, contract, t0, t1)
+    return _day_counts(spark.read.parquet(path), day)
+
+
+def reload_touched_days(spark: SparkSession, root: str, path: str, contract, t0: datetime, t1: datetime) -> None:
+    """Replace the day partitions holding a silver row from a file landed in (t0, t1]."""
+    day = contract.partition_field
+    rows = LandedTables(spark, root).landed_rows("vendas").where(F.col("_landed_at") <= F.lit(t1))
+    silver = apply_contract(rows, contract, run_timestamp(), keep=("_landed_at",))
+    touched = silver.where(F.col("_landed_at") > F.lit(t0)).select(day).distinct()
+    rebuilt = silver.join(touched, day, "left_semi").drop("_landed_at")
+    publish.replace_days(rebuilt, path, day)
+
+
+def compact_silver_files_job(spark: SparkSession, root: str, target_rows: int = 1_000_000) -> DataFrame:
+    """Rewrite a many-small-files day-partitioned table into at most ceil(rows/target) files per day."""
+    contract = silver_contract(spark, root, "vendas")
+    day = contract.partition_field
+    table = compaction.fragmented_table(spark, _silver_sales(spark, root), contract, files_per_day=4)
+    compaction.compact_table(spark, table, day, target_rows)
+    back = spark.table(table)
+    return back.groupBy(F.col(day).alias("day")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.countDistinct(F.col("_metadata.file_path")).alias("files")
+    )
