@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from strata.functions.casts import strip_ws
@@ -52,7 +53,7 @@ def pivot_method(key: Column) -> Column:
     return F.when(key.isin(*PIVOT_METHODS), key).otherwise(F.lit("other"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC composition (decomposed accents become single characters)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)

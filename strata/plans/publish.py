@@ -32,7 +32,16 @@ def _sql_str(s: str) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    return f"{checkpoint_root(spark)}/warehouse"
+    """Folder for namespaces created here, under the shared checkpoint root.
+
+    With Spark's in-memory catalog the table definitions live only as long as the
+    application, so each application gets its own folder; with a persistent
+    catalog the folder is stable.
+    """
+    base = f"{checkpoint_root(spark)}/warehouse"
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") == "in-memory":
+        return f"{base}/{spark.sparkContext.applicationId}"
+    return base
 
 
 def ensure_namespace(spark: SparkSession, dataset: str, env: str = "dev") -> None:

@@ -110,8 +110,12 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_headers(spark: SparkSession, folder: str) -> DataFrame:
     """One row per read file: path and its first line, read in parallel by executors."""
-    listing = list_csv_files(spark, folder).select("path")
-    return listing.mapInPandas(_first_lines, "path string, header string")
+    return headers_of(list_csv_files(spark, folder).select("path"))
+
+
+def headers_of(paths: DataFrame) -> DataFrame:
+    """First line of each file in a frame with a ``path`` column."""
+    return paths.select("path").mapInPandas(_first_lines, "path string, header string")
 
 
 def read_csv_folder(
@@ -127,9 +131,24 @@ def read_csv_folder(
     header name, in first-seen order. Each row carries ``_source_file``, the URI of
     the file it came from. Extra reader options pass through to Spark's CSV reader.
     """
+    return read_csv_with_headers(spark, file_headers(spark, folder), columns, options)
+
+
+def read_csv_files(
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None, options: dict | None = None
+) -> DataFrame:
+    """Like ``read_csv_folder`` for an explicit list of file URIs."""
+    listing = spark.createDataFrame([(p,) for p in paths], "path string")
+    return read_csv_with_headers(spark, headers_of(listing), columns, options)
+
+
+def read_csv_with_headers(
+    spark: SparkSession, headers: DataFrame, columns: Sequence[str] | None = None, options: dict | None = None
+) -> DataFrame:
+    """Group files by header line and read each group with a schema taken from its header."""
     groups: dict[tuple[str, ...], list[str]] = {}
     # One row per file; a listing, like Spark's own file index, lives on the driver.
-    for row in file_headers(spark, folder).collect():
+    for row in headers.collect():
         names = parse_header(row["header"])
         if names is None:
             continue
