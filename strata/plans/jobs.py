@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import method_key
 from strata.operators.audit import ingest_timestamp, processed_timestamp
 from strata.operators.contract import apply_contract
-from strata.plans import compaction, current, customers, publish, quality, refine, sales
+from strata.plans import compaction, current, customers, models, publish, quality, refine, sales
 from strata.plans.ingest import read_bronze, write_bronze
 from strata.plans.context import contracts, silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
@@ -427,3 +427,17 @@ def compact_silver_files_job(spark: SparkSession, root: str, target_rows: int =
     return back.groupBy(F.col(day).alias("day")).agg(
         F.count(F.lit(1)).alias("row_count"), F.countDistinct(F.col("_metadata.file_path")).alias("files")
     )
+
+
+# Models ------------------------------------------------------------------------------
+
+def customer_churn_model_job(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_model(current.current_sales(spark, root), current.current_customers(spark, root))
+
+
+def daily_revenue_forecast_job(spark: SparkSession, root: str) -> DataFrame:
+    return models.revenue_forecast(sales.daily_revenue(current.current_sales(spark, root)))
+
+
+def customer_segments_kmeans_job(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(current.current_sales(spark, root), current.current_customers(spark, root))
