@@ -184,21 +184,25 @@ class ContractSet:
         ).distinct().collect()
         by_key: dict[str, dict] = {}
         for r in rows:
-            cfg = by_key.setdefault(r["contract_key"], {
-                "dataset": r["dataset"], "entity": r["entity"],
-                "partition_field": r["partition_field"],
-                "cluster_fields": list(r["cluster_fields"] or []),
-                "cols": {},
-            })
+            cfg = by_key.setdefault(r["contract_key"], {"rows": [], "cols": {}})
+            cfg["rows"].append(r)
             cfg["cols"].setdefault(r["position"], {"name": r["name"], "type": r["type"], "mode": r["mode"]})
+
+        def first_set(values):
+            # Contract-level attributes repeat on every column row; a row missing
+            # one does not unset it for the whole contract.
+            present = sorted({v for v in values if v is not None})
+            return present[-1] if present else None
+
         doc = {}
         for key in sorted(by_key):
             cfg = by_key[key]
+            clusters = sorted((tuple(r["cluster_fields"] or ()) for r in cfg["rows"]), key=len)
             doc[key] = {
-                "dataset": cfg["dataset"],
-                "entity": cfg["entity"],
-                "partition_field": cfg["partition_field"],
-                "cluster_fields": cfg["cluster_fields"],
+                "dataset": first_set(r["dataset"] for r in cfg["rows"]),
+                "entity": first_set(r["entity"] for r in cfg["rows"]),
+                "partition_field": first_set(r["partition_field"] for r in cfg["rows"]),
+                "cluster_fields": list(clusters[-1]) if clusters else [],
                 "columns": [cfg["cols"][p] for p in sorted(cfg["cols"])],
             }
         return ContractSet.from_dict(doc)
