@@ -94,7 +94,7 @@ def silver_lineage_stream(
 
 # Dedup: first-landed version per id ------------------------------------------------------------
 
-def _first_version(columns: list[str], keep_days: int):
+def _first_version(columns: list[str], float_cols: list[str], keep_days: int):
     """Per id: emit the smallest row by (landing time, path, values); nulls lowest, NaN highest.
 
     Each value column arrives with a ``_null_<name>`` flag, because pandas shows
@@ -123,6 +123,10 @@ def _first_version(columns: list[str], keep_days: int):
         state.setTimeoutTimestamp(int(first.timestamp() * 1000) + keep_days * 86_400_000)
         out = {c: pd.Series([None if best[f"_null_{c}"] else best[c]], dtype="object") for c in columns}
         out["landed_at"] = [best["_landed_at"]]
+        # Arrow turns NaN into null on the way back, so NaN travels as a flag.
+        for c in float_cols:
+            v = best[c]
+            out[f"_nan_{c}"] = [bool(not best[f"_null_{c}"] and isinstance(v, float) and v != v)]
         yield pd.DataFrame(out)
 
     return fn
@@ -135,20 +139,29 @@ def dedup_first_landed(silver: DataFrame, contract: Contract, keep_days: int = 1
     id's first landing, driven by a watermark on the landing time.
     """
     cols = contract.column_names
+    float_cols = [c.name for c in contract.columns if c.type == "FLOAT"]
     out_schema = T.StructType(
-        [T.StructField(c.name, c.data_type) for c in contract.columns] + [T.StructField("landed_at", T.TimestampType())]
+        [T.StructField(c.name, c.data_type) for c in contract.columns]
+        + [T.StructField("landed_at", T.TimestampType())]
+        + [T.StructField(f"_nan_{c}", T.BooleanType()) for c in float_cols]
     )
     flagged = silver.select(
         *cols, "_source_file", "_landed_at", *[F.col(c).isNull().alias(f"_null_{c}") for c in cols]
     )
-    return (
+    first = (
         flagged.withWatermark("_landed_at", f"{keep_days} days")
         .groupBy("id")
         .applyInPandasWithState(
-            _first_version(cols, keep_days), out_schema, "emitted boolean", "append",
+            _first_version(cols, float_cols, keep_days), out_schema, "emitted boolean", "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
+    restored = [
+        F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast("float")).otherwise(F.col(c)).alias(c) if c in float_cols
+        else F.col(c)
+        for c in cols
+    ]
+    return first.select(*restored, "landed_at")
 
 
 def write_append(df: DataFrame, path: str, checkpoint: str):
@@ -170,7 +183,8 @@ def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, key: str,
         cutoff = batch.agg(F.max(order[0])).first()[0]
         if cutoff is None:
             return
-        merge_batch(batch.sparkSession, table_root, reduced, key, list(order), cutoff)
+        merge_batch(batch.sparkSession, table_root, reduced, key, list(order), cutoff,
+                    keep_min=["first_seen_at"] if extra_min else [])
 
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
