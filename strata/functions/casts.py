@@ -32,14 +32,19 @@ FLOAT_SPECIAL_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
 
 
+# Characters removed around a value before it is cast: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def cast_integer(col: Column) -> Column:
     s = strip_ws(col)
-    whole = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
+    whole = F.substring_index(s, ".", 1)
     return F.when(s.rlike(INTEGER_TEXT), whole.try_cast("int"))
 
 

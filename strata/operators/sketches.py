@@ -44,23 +44,29 @@ def _partial_summary(key: str, k: int):
             n += len(pdf)
             vc = pdf[key].value_counts(dropna=True)
             acc = _prune(acc.add(vc, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({key: acc.index.astype("int64"), "count": acc.values.astype("int64")})
+        # One extra row (null key) carries the task's row count.
+        keys = [*acc.index.astype("int64").tolist(), None]
+        yield pd.DataFrame({key: pd.array(keys, dtype="Int64"), "count": [*acc.values.tolist(), n]})
 
     return summarize
 
 
-def misra_gries(df: DataFrame, key: str, k: int = 2000) -> DataFrame:
-    """Merged Misra-Gries summary of an integer key: (key, count) with at most k rows.
+def misra_gries(df: DataFrame, key: str, k: int = 2000) -> tuple[DataFrame, int]:
+    """Merged Misra-Gries summary of an integer key and the number of rows summarised.
 
     Each task summarises its rows with k counters; the per-task summaries (at
     most k rows each) are summed per key and pruned once more with the same
-    rule, keeping the N / (k + 1) error bound of a mergeable summary.
+    rule, keeping the N / (k + 1) error bound of a mergeable summary. Returns
+    (summary with at most k rows of key and count, N).
     """
+    from strata.workspace import materialize
+
     schema = T.StructType([T.StructField(key, T.LongType()), T.StructField("count", T.LongType())])
-    partial = df.select(F.col(key).cast("long").alias(key)).mapInPandas(_partial_summary(key, k), schema)
-    merged = partial.groupBy(key).agg(F.sum("count").alias("count"))
+    partial = materialize(df.select(F.col(key).cast("long").alias(key)).mapInPandas(_partial_summary(key, k), schema))
+    n = partial.where(F.col(key).isNull()).agg(F.sum("count")).first()[0] or 0
+    merged = partial.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("count").alias("count"))
     # The (k+1)-th largest merged count, found with a top-(k+1) query.
     top = merged.orderBy(F.col("count").desc()).limit(k + 1)
     cut_row = top.agg(F.count(F.lit(1)).alias("n"), F.min("count").alias("c")).first()
     cut = cut_row["c"] if cut_row["n"] > k else 0
-    return merged.withColumn("count", F.col("count") - F.lit(cut)).where(F.col("count") > 0)
+    return merged.withColumn("count", F.col("count") - F.lit(cut)).where(F.col("count") > 0), n

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import state_std, status_std
 from strata.plans.sales import WALK_IN, revenue
+from strata.workspace import materialize
 
 REFERENCE_DAY = date(2026, 7, 1)
 LAST_SALE_DAY = date(2026, 6, 30)
@@ -60,6 +61,7 @@ def churn_model(sales: DataFrame, customers: DataFrame, seed: int = 7) -> DataFr
     feats = customer_features(sales, customers).withColumn(
         "label", F.when(F.col("status_std") == "inativo", 1).when(F.col("status_std") == "ativo", 0)
     ).withColumn("in_test", (F.col("id") % 5 == 0) & F.col("label").isNotNull())
+    feats = materialize(feats)  # read by every boosting iteration
     numeric = ["recency_days", "frequency", "monetary", "tenure_days", "first_sale_days", "no_sales"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="state", outputCol="state_idx", handleInvalid="keep"),
@@ -88,6 +90,7 @@ def revenue_forecast(daily: DataFrame, train_end: date = date(2026, 6, 2), horiz
 
     start = train_end - timedelta(days=7 * weeks - 1)
     spark = daily.sparkSession
+    daily = materialize(daily.select("sale_date", "revenue"))
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(train_end + timedelta(days=horizon_days)))).alias("sale_date")
     )
@@ -117,6 +120,7 @@ def customer_segments(sales: DataFrame, customers: DataFrame, k: int = 5, seed:
         F.log1p("recency_days").alias("r"), F.log1p("frequency").alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("m"), F.log1p("tenure_days").alias("t"),
     )
+    feats = materialize(feats)  # read by every k-means iteration
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m", "t"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),

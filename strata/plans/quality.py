@@ -262,10 +262,9 @@ def heavy_hitters(sales: DataFrame, share: float = 0.005, k: int = 2000) -> Data
     share * N - N / (k + 1) keeps every true heavy hitter and nothing below
     share * N - N / (k + 1). Estimates are centred by adding half the bound.
     """
-    n = sales.count()
+    summary, n = misra_gries(sales, "cliente_id", k)
     if n == 0:
         return sales.sparkSession.createDataFrame([], "cliente_id int, approx_sales double, share double")
-    summary = misra_gries(sales, "cliente_id", k)
     slack = n / (k + 1)
     est = F.col("count").cast("double") + F.lit(slack / 2)
     return summary.where(F.col("count") >= F.lit(share * n - slack)).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import PIVOT_METHODS, method_key, pivot_method
 from strata.operators.ranking import global_position
+from strata.workspace import materialize
 
 WALK_IN = 1
 
@@ -121,10 +122,12 @@ def state_month_rollup(sales: DataFrame, customers_std: DataFrame) -> DataFrame:
 
 
 def top_customers(sales: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
-    per_customer = sales.groupBy("cliente_id").agg(
-        F.count(F.lit(1)).alias("sales"), revenue().alias("revenue")
-    )
-    total = sales.agg(revenue().alias("t")).first()["t"]
+    per_customer = materialize(sales.groupBy("cliente_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.when(valid_amount(), F.col("valor_total").cast("double"))).alias("_rev")
+    )).select("cliente_id", "sales", F.coalesce("_rev", F.lit(0.0)).alias("revenue"), "_rev")
+    # The grand total from the per-customer sums: one number.
+    total = per_customer.agg(F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("t")).first()["t"]
+    per_customer = per_customer.drop("_rev")
     top = (
         per_customer.where(F.col("cliente_id") != WALK_IN)
         .orderBy(F.col("revenue").desc(), F.col("cliente_id").asc())
@@ -142,9 +145,9 @@ def top_customers(sales: DataFrame, customers: DataFrame, k: int = 100) -> DataF
 
 
 def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
-    monthly = sales.groupBy(month_of("data_venda").alias("month")).agg(
+    monthly = materialize(sales.groupBy(month_of("data_venda").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), revenue().alias("revenue")
-    )
+    ))
     months = monthly.agg(
         F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("interval 1 month"))).alias("month")
     )
@@ -172,11 +175,11 @@ def customer_running_revenue(sales: DataFrame) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, reference: date = date(2026, 7, 1)) -> DataFrame:
-    per_customer = sales.where(F.col("cliente_id") != WALK_IN).groupBy("cliente_id").agg(
+    per_customer = materialize(sales.where(F.col("cliente_id") != WALK_IN).groupBy("cliente_id").agg(
         F.datediff(F.lit(reference), F.max("data_venda")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         revenue().alias("monetary"),
-    )
+    ))
     n = per_customer.count()
     scored = per_customer
     for score, order in (
@@ -246,8 +249,9 @@ def stratified_day_sample(sales: DataFrame, seed: int = 42, fraction: float = 0.
     date-level threshold a few times the needed share. A date with too few
     candidates (very unlikely) falls back to all of its rows, so counts stay exact.
     """
+    sales = materialize(sales.select("data_venda", "id", "cliente_id", "valor_total"))
     per_day = sales.groupBy("data_venda").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = per_day.withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long"))
+    per_day = materialize(per_day.withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long")))
     u = (F.xxhash64(F.lit(seed), F.col("id")).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
     tagged = sales.select("data_venda", "id", "cliente_id", "valor_total", u.alias("_u")).join(
         per_day, "data_venda"
@@ -267,7 +271,7 @@ def stratified_day_sample(sales: DataFrame, seed: int = 42, fraction: float = 0.
 
 
 def daily_volume_anomalies(sales: DataFrame, window_days: int = 28, z: float = 3.0) -> DataFrame:
-    counts = sales.groupBy(F.col("data_venda").alias("sale_date")).agg(F.count(F.lit(1)).alias("sales"))
+    counts = materialize(sales.groupBy(F.col("data_venda").alias("sale_date")).agg(F.count(F.lit(1)).alias("sales")))
     days = counts.agg(
         F.explode(F.sequence(F.min("sale_date"), F.max("sale_date"))).alias("sale_date")
     )
@@ -298,7 +302,7 @@ def co_purchased_products(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
     """
     from pyspark.ml.fpm import FPGrowth
 
-    baskets = (
+    baskets = materialize(
         sales.where(F.col("produto_id").isNotNull() & (F.col("cliente_id") != WALK_IN))
         .groupBy("cliente_id", "data_venda")
         .agg(F.array_sort(F.collect_set("produto_id")).alias("items"))

@@ -30,7 +30,7 @@ READ_GLOB = "*.csv"
 
 def base_name(path: Column) -> Column:
     """The last path segment of a path or URI."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def skip_reason(path: Column) -> Column:
@@ -39,7 +39,8 @@ def skip_reason(path: Column) -> Column:
     'subfolder' when it lies deeper than the entity folder, else 'hidden' when its
     base name starts with '_' or '.', else 'extension' unless it ends in '.csv'.
     """
-    rel = F.regexp_extract(path, r"(?:^|/)raw/[^/]+/(.*)$", 1)
+    in_raw = F.substring_index(path, "raw/", -1)
+    rel = F.substring(in_raw, F.instr(in_raw, "/") + 1, 1 << 30)
     name = base_name(path)
     return (
         F.when(rel.contains("/"), F.lit("subfolder"))

@@ -36,6 +36,18 @@ class LandedTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Round-robin the rows over the session's cores when the scan has fewer splits.
+
+        A small table stored as one row group scans as one task; the per-row
+        casts that follow would then run on one core. Large inputs already have
+        many splits and are left as they are (no shuffle).
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def raw(self, entity: str) -> DataFrame:
         return self.table(f"raw_{entity}")
 
@@ -55,8 +67,9 @@ class LandedTables:
         ``_landed_at``; objects the scan skips contribute nothing.
         """
         cols = ENTITY_COLUMNS[entity]
-        raw = self.raw(entity)
-        return raw.where(is_read(F.col("source_file"))).select(
+        raw = self.raw(entity).where(is_read(F.col("source_file")))
+        raw = self.spread(raw.select("source_file", "landed_at", *cols))
+        return raw.select(
             *[F.col(c) for c in cols],
             F.col("source_file").alias("_source_file"),
             F.col("landed_at").alias("_landed_at"),

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from strata.contracts import Contract
 from strata.operators.audit import ingest_timestamp
@@ -32,7 +31,7 @@ def raw_files_to_bronze(
     bronze_folder: str,
     checkpoint: str,
     columns: Sequence[str] | None = None,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int = 64,
 ):
     """Stream new CSV files of a raw folder, in modification-time order, into bronze.
 
@@ -76,7 +75,7 @@ def bronze_to_silver_stream(
     checkpoint: str,
     contract: Contract,
     schema: T.StructType,
-    max_files_per_trigger: int = 16,
+    max_files_per_trigger: int = 64,
 ):
     """Apply the silver contract to bronze files as they arrive; append via the file sink."""
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(bronze_folder)
@@ -85,7 +84,7 @@ def bronze_to_silver_stream(
 
 
 def silver_lineage_stream(
-    spark: SparkSession, landed_folder: str, schema: T.StructType, contract: Contract, max_files_per_trigger: int = 16
+    spark: SparkSession, landed_folder: str, schema: T.StructType, contract: Contract, max_files_per_trigger: int = 64
 ) -> DataFrame:
     """Silver rows with ``_source_file`` and ``_landed_at`` from a stream of landed-row files."""
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landed_folder)
@@ -94,74 +93,49 @@ def silver_lineage_stream(
 
 # Dedup: first-landed version per id ------------------------------------------------------------
 
-def _first_version(columns: list[str], float_cols: list[str], keep_days: int):
-    """Per id: emit the smallest row by (landing time, path, values); nulls lowest, NaN highest.
-
-    Each value column arrives with a ``_null_<name>`` flag, because pandas shows
-    both null and NaN as NaN.
-    """
-
-    def order_key(r, name):
-        if r[f"_null_{name}"]:
-            return (0, 0)
-        v = r[name]
-        if isinstance(v, float) and v != v:
-            return (2, 0)
-        return (1, v)
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        records = rows.to_dict("records")
-        best = min(records, key=lambda r: (r["_landed_at"], r["_source_file"], *[order_key(r, c) for c in columns[1:]]))
-        state.update((True,))
-        first = pd.Timestamp(best["_landed_at"])
-        state.setTimeoutTimestamp(int(first.timestamp() * 1000) + keep_days * 86_400_000)
-        out = {c: pd.Series([None if best[f"_null_{c}"] else best[c]], dtype="object") for c in columns}
-        out["landed_at"] = [best["_landed_at"]]
-        # Arrow turns NaN into null on the way back, so NaN travels as a flag.
-        for c in float_cols:
-            v = best[c]
-            out[f"_nan_{c}"] = [bool(not best[f"_null_{c}"] and isinstance(v, float) and v != v)]
-        yield pd.DataFrame(out)
-
-    return fn
-
-
-def dedup_first_landed(silver: DataFrame, contract: Contract, keep_days: int = 180) -> DataFrame:
+def dedup_first_landed(
+    stream: DataFrame,
+    contract: Contract,
+    out_path: str,
+    checkpoint: str,
+    keep_days: int = 180,
+):
     """Emit each sale id once: its earliest-landed version (ties: smaller path, then smaller values).
 
-    State per id lives in the checkpoint and is dropped ``keep_days`` after the
-    id's first landing, driven by a watermark on the landing time.
+    Files arrive in landing order, so an id's first version is in the first
+    micro-batch that holds the id. Each batch picks, per id, its smallest row by
+    (landing time, path, values) with a grouped ``min_by`` (pre-aggregated per
+    task, so a hot id never gathers in one task), drops ids emitted by earlier
+    batches (the emitted table is the dedup state), and writes the rest under
+    ``_batch=<id>``; a replayed batch rewrites only its own partition. Ids first
+    landed more than ``keep_days`` before the batch are no longer looked up.
     """
     cols = contract.column_names
-    float_cols = [c.name for c in contract.columns if c.type == "FLOAT"]
-    out_schema = T.StructType(
-        [T.StructField(c.name, c.data_type) for c in contract.columns]
-        + [T.StructField("landed_at", T.TimestampType())]
-        + [T.StructField(f"_nan_{c}", T.BooleanType()) for c in float_cols]
-    )
-    flagged = silver.select(
-        *cols, "_source_file", "_landed_at", *[F.col(c).isNull().alias(f"_null_{c}") for c in cols]
-    )
-    first = (
-        flagged.withWatermark("_landed_at", f"{keep_days} days")
-        .groupBy("id")
-        .applyInPandasWithState(
-            _first_version(cols, float_cols, keep_days), out_schema, "emitted boolean", "append",
-            GroupStateTimeout.EventTimeTimeout,
+    order = ["_landed_at", "_source_file", *[c for c in cols if c != "id"]]
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first = pick_per_key(batch.select(*cols, "_source_file", "_landed_at"), "id", order, latest=False)
+        first = first.select(*cols, F.col("_landed_at").alias("landed_at"))
+        try:
+            earliest = batch.agg(F.min("_landed_at")).first()[0]
+            seen = spark.read.parquet(out_path).where(F.col("_batch") < batch_id)
+            if earliest is not None:
+                seen = seen.where(F.col("landed_at") >= F.lit(earliest) - F.expr(f"INTERVAL {keep_days} DAYS"))
+            first = first.join(seen.select("id"), "id", "left_anti")
+        except AnalysisException:
+            pass
+        (
+            first.withColumn("_batch", F.lit(batch_id))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_batch").parquet(out_path)
         )
-    )
-    restored = [
-        F.when(F.col(f"_nan_{c}"), F.lit(float("nan")).cast("float")).otherwise(F.col(c)).alias(c) if c in float_cols
-        else F.col(c)
-        for c in cols
-    ]
-    return first.select(*restored, "landed_at")
+
+    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+
+
+def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.parquet(out_path).drop("_batch")
 
 
 def write_append(df: DataFrame, path: str, checkpoint: str):

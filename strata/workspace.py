@@ -37,3 +37,14 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def run_timestamp() -> datetime:
     """One instant for a whole run, taken when the run starts."""
     return datetime.now(timezone.utc)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results that a job reads more than once (model
+    training passes, small aggregates joined back); a lost executor then
+    re-reads the checkpoint instead of recomputing from the landed tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
