@@ -365,7 +365,9 @@ def day_partitioned_write_job(spark: SparkSession, root: str) -> DataFrame:
     """Write silver sales with one folder per sale day; return rows per day read back."""
     contract = silver_contract(spark, root, "vendas")
     path = scratch_dir(spark, "silver_vendas_by_day")
-    publish.write_day_partitioned(_silver_sales(spark, root), path, contract.partition_field)
+    publish.write_day_partitioned(
+        _silver_sales(spark, root), path, contract.partition_field, contract.cluster_fields, by_range=True
+    )
     return _day_counts(spark.read.parquet(path), contract.partition_field)
 
 
@@ -388,7 +390,7 @@ def sales_day_range_job(
     contract = silver_contract(spark, root, "vendas")
     day = contract.partition_field
     path = scratch_dir(spark, "silver_vendas_by_day")
-    publish.write_day_partitioned(_silver_sales(spark, root), path, day)
+    publish.write_day_partitioned(_silver_sales(spark, root), path, day, contract.cluster_fields, by_range=True)
     return read_day_range(spark, path, day, start, end).select(*contract.column_names)
 
 
@@ -402,7 +404,7 @@ def late_day_reload_job(spark: SparkSession, root: str, t0: datetime = T0, t1: d
     contract = silver_contract(spark, root, "vendas")
     day = contract.partition_field
     path = scratch_dir(spark, "silver_vendas_reload")
-    publish.write_day_partitioned(_silver_sales(spark, root, t0), path, day)
+    publish.write_day_partitioned(_silver_sales(spark, root, t0), path, day, contract.cluster_fields, by_range=True)
     reload_touched_days(spark, root, path, contract, t0, t1)
     return _day_counts(spark.read.parquet(path), day)
 

@@ -131,7 +131,7 @@ def write_day_partitioned(
 def replace_days(df: DataFrame, path: str, day: str, cluster_fields: Sequence[str] = ()) -> None:
     """Overwrite only the day folders present in ``df``; other days keep their files."""
     (
-        clustered(df, day, cluster_fields)
+        clustered(df, day, cluster_fields, by_range=True)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(day).parquet(path)
     )

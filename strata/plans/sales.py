@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import PIVOT_METHODS, method_key, pivot_method
 from strata.operators.ranking import global_position
+from strata.operators.stats import exact_median
 from strata.workspace import materialize
 
 WALK_IN = 1
@@ -228,12 +229,13 @@ def unit_price_outliers(sales: DataFrame, k: float = 5.0) -> DataFrame:
     considered = sales.where(
         F.col("produto_id").isNotNull() & (F.col("quantidade") > 0) & valid_amount()
     ).select("id", "produto_id", (F.col("valor_total").cast("double") / F.col("quantidade")).alias("unit_price"))
-    # Exact medians; the percentile buffers are value->count maps merged across tasks.
-    med = considered.groupBy("produto_id").agg(F.median("unit_price").alias("product_median"))
+    considered = materialize(considered)
+    # Exact medians from per-value counts (no group is held whole in one buffer).
+    med = exact_median(considered, ["produto_id"], "unit_price", "product_median")
     dev = considered.join(med, "produto_id").withColumn(
         "_abs", F.abs(F.col("unit_price") - F.col("product_median"))
     )
-    mad = dev.groupBy("produto_id").agg(F.median("_abs").alias("_mad"))
+    mad = exact_median(dev, ["produto_id"], "_abs", "_mad")
     scored = dev.join(mad, "produto_id")
     flag = (F.col("unit_price") <= 0) | ((F.col("_mad") > 0) & (F.col("_abs") > k * F.col("_mad")))
     return scored.where(flag).select(
