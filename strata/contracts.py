@@ -41,10 +41,6 @@ def spark_type(contract_type: str | None) -> T.DataType:
     return SPARK_TYPES.get(contract_type or "", T.StringType())
 
 
-def is_known_type(contract_type: str | None) -> bool:
-    return (contract_type or "") in SPARK_TYPES
-
-
 @dataclass(frozen=True)
 class ColumnSpec:
     name: str

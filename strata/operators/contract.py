@@ -39,7 +39,8 @@ def contract_project(df: DataFrame, contract: Contract, keep: Sequence[str] = ()
 
 def contract_cast(df: DataFrame, contract: Contract, keep: Sequence[str] = ()) -> DataFrame:
     """Select and cast every contract column to its contract type, names unchanged."""
-    return df.select(
+    projected = contract_project(df, contract, keep)
+    return projected.select(
         *[cast_to(q(c.name), c.type).alias(c.name) for c in contract.columns],
         *[q(k) for k in keep],
     )

@@ -18,11 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def hll(col: Column | str, lg_k: int = 14) -> Column:
-    """HLL sketch of the distinct non-null values (relative error about 1 / sqrt(2^lg_k))."""
-    return F.hll_sketch_agg(col, lg_k)
-
-
 def hll_estimate(sketch: Column | str) -> Column:
     return F.hll_sketch_estimate(sketch).cast("double")
 

@@ -38,8 +38,4 @@ def silver_with_lineage(spark: SparkSession, root: str, entity: str) -> DataFram
     tables = LandedTables(spark, root)
     return apply_contract(
         tables.landed_rows(entity), silver_contract(spark, root, entity), keep=LINEAGE, stamp=False
-    )
-
-
-def with_file_name(df: DataFrame, src: str = "_source_file", name: str = "source_file") -> DataFrame:
-    return df.withColumn(name, base_name(F.col(src)))
+    )
\ No newline at end of file

@@ -68,11 +68,6 @@ def current_customers(spark: SparkSession, root: str) -> DataFrame:
     return latest_customers(silver, silver_contract(spark, root, "clientes"))
 
 
-def merge_latest(current: DataFrame, batch: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """Upsert ``batch`` into ``current``: a stored row is replaced only by a row that wins."""
-    return pick_per_key(current.unionByName(batch), key, order, latest=True)
-
-
 def customer_history(silver_lineage: DataFrame, contract: Contract) -> DataFrame:
     """Customer versions as validity intervals (type 2 slowly changing dimension).
 

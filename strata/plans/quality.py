@@ -65,14 +65,6 @@ class PreflightFailed(ValueError):
     """A contract names columns that the entity's bronze data lacks."""
 
 
-def assert_preflight(report: DataFrame, contract_key: str) -> None:
-    missing = [r["column_name"] for r in report.where(
-        (F.col("contract_key") == contract_key) & (F.col("status") == "missing")
-    ).select("column_name").collect()]
-    if missing:
-        raise PreflightFailed(f"{contract_key}: bronze lacks contract columns {missing}")
-
-
 def rows_per_source_file(bronze: DataFrame, landed_files: DataFrame) -> DataFrame:
     per_file = bronze.groupBy("_source_file").agg(F.count(F.lit(1)).alias("row_count"))
     listing = landed_files.select(F.col("path").alias("_source_file"), "landed_at")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.contracts import ContractSet
 from strata.plans.ingest import raw_to_bronze, read_bronze
 from strata.plans.publish import publish_into_contract_table, publish_replace
+from strata.plans.quality import PreflightFailed
 from strata.plans.refine import bronze_to_silver
 from strata.workspace import run_timestamp
 
@@ -62,6 +63,9 @@ def refresh_tables(
             rows.append((entity, "silver", silver_table, None, "failed"))
             continue
         try:
+            missing = [c for c in silver_contract.column_names if c not in read_bronze(spark, bronze_dir).columns]
+            if missing:
+                raise PreflightFailed(f"{silver_contract.key}: bronze lacks contract columns {missing}")
             bronze_to_silver(spark, bronze_dir, silver_dir, silver_contract, run_ts)
             loaded = publish_into_contract_table(spark, spark.read.parquet(silver_dir), silver_contract, env)
             rows.append((entity, "silver", silver_table, loaded.count(), "ok"))

@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.audit import source_file_lineage
+
 READ_GLOB = "*.csv"
 
 
@@ -168,14 +170,14 @@ def read_csv_with_headers(
         reader = spark.read.schema(schema).option("header", True).option("inferSchema", False)
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
-        df = reader.csv(sorted(paths))
+        df = source_file_lineage(reader.csv(sorted(paths)))
         parts.append(
             df.select(
                 *[
                     (F.col(f"`{n}`") if n in names else F.lit(None).cast("string")).alias(n)
                     for n in wanted
                 ],
-                F.col("_metadata.file_path").alias("_source_file"),
+                F.col("_source_file"),
             )
         )
     if not parts:

@@ -138,10 +138,6 @@ def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop("_batch")
 
 
-def write_append(df: DataFrame, path: str, checkpoint: str):
-    return _run(df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option("path", path))
-
-
 # Upsert: latest landed record per id ---------------------------------------------------------
 
 def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, key: str, order: Sequence[str],
