@@ -460,3 +460,105 @@ UNION ALL
 SELECT 'clientes', (SELECT count(DISTINCT source_file) FROM bronze_c), (SELECT max(landed_at) FROM bronze_c),
        (SELECT max(data_cadastro) FROM silver_c),
        CAST(CAST(timezone('UTC', (SELECT max(landed_at) FROM bronze_c)) AS DATE) - (SELECT max(data_cadastro) FROM silver_c) AS INTEGER)"""
+
+_BRONZE_BOTH = f"""
+bronze_v AS (SELECT * FROM raw_vendas WHERE {_READ}),
+bronze_c AS (SELECT * FROM raw_clientes WHERE {_READ})"""
+
+
+def _cast_failure_rows(entity: str, table: str, cols: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in cols:
+        value = {"INTEGER": _int, "FLOAT": _float, "DATE": _date}.get(kind)
+        fail = f"count(*) FILTER (WHERE {name} IS NOT NULL AND ({value(name)}) IS NULL)" if value else "0"
+        nan = f"count(*) FILTER (WHERE isnan({value(name)}))" if kind == "FLOAT" else "0"
+        frac = (
+            f"count(*) FILTER (WHERE contains({_strip(name)}, '.') AND ({value(name)}) IS NOT NULL)"
+            if kind == "INTEGER" else "0"
+        )
+        parts.append(
+            f"SELECT '{entity}' AS entity, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS raw_nulls, {fail} AS cast_failures, "
+            f"{nan} AS nan_values, {frac} AS truncated FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+_VENDAS_TYPES = [("id", "INTEGER"), ("cliente_id", "INTEGER"), ("produto_id", "INTEGER"), ("data_venda", "DATE"),
+                 ("valor_total", "FLOAT"), ("quantidade", "INTEGER"), ("metodo_pagto", "STRING")]
+_CLIENTES_TYPES = [("id", "INTEGER"), ("nome", "STRING"), ("email", "STRING"), ("telefone", "STRING"),
+                   ("cidade", "STRING"), ("estado", "STRING"), ("data_cadastro", "DATE"), ("status", "STRING")]
+
+CAST_FAILURE_REPORT_SQL = f"""WITH {_BRONZE_BOTH}
+{_cast_failure_rows('vendas', 'bronze_v', _VENDAS_TYPES)}
+UNION ALL {_cast_failure_rows('clientes', 'bronze_c', _CLIENTES_TYPES)}"""
+
+
+def _profile_rows(entity: str, table: str, cols: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in cols:
+        if kind == "FLOAT":
+            lo = hi = "CAST(NULL AS VARCHAR)"
+        elif kind == "DATE":
+            lo, hi = f"strftime(min({name}), '%Y-%m-%d')", f"strftime(max({name}), '%Y-%m-%d')"
+        else:
+            lo, hi = f"CAST(min({name}) AS VARCHAR)", f"CAST(max({name}) AS VARCHAR)"
+        parts.append(
+            f"SELECT '{entity}' AS entity, '{name}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {name} IS NULL) AS nulls, count(DISTINCT {name}) AS distinct_values, "
+            f"{lo} AS min_value, {hi} AS max_value FROM {table}"
+        )
+    return "\nUNION ALL ".join(parts)
+
+
+SILVER_COLUMN_PROFILE_SQL = f"""WITH {_SALES_TYPED}, {_CUSTOMERS.strip()}
+{_profile_rows('vendas', 'silver_v', _VENDAS_TYPES)}
+UNION ALL {_profile_rows('clientes', 'silver_c', _CLIENTES_TYPES)}"""
+
+_VENDAS_RAW = ["id", "cliente_id", "produto_id", "data_venda", "valor_total", "quantidade", "metodo_pagto",
+               "canal", "loja", "cod_autorizacao", "observacao"]
+_CLIENTES_RAW = ["id", "nome", "email", "telefone", "cidade", "estado", "data_cadastro", "status"]
+
+
+def _scorecard(entity: str, table: str, raw: list[str], ok: str) -> str:
+    cols = ", ".join(raw)
+    return f"""SELECT '{entity}' AS entity, landing_date, count(DISTINCT source_file) AS files, SUM(n) AS bronze_rows,
+       SUM(rej) AS rejected_rows, SUM(n - 1) AS repeated_rows, SUM(rej) / SUM(n) AS reject_share
+FROM (SELECT source_file, CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, {cols}, count(*) AS n,
+             count(*) FILTER (WHERE NOT ({ok})) AS rej
+      FROM {table} GROUP BY ALL) GROUP BY landing_date"""
+
+
+DATA_QUALITY_SCORECARD_SQL = f"""WITH {_BRONZE_BOTH}
+{_scorecard('vendas', 'bronze_v', _VENDAS_RAW,
+            f"({_int('id')}) IS NOT NULL AND ({_int('cliente_id')}) IS NOT NULL AND ({_date('data_venda')}) IS NOT NULL")}
+UNION ALL
+{_scorecard('clientes', 'bronze_c', _CLIENTES_RAW, f"({_int('id')}) IS NOT NULL AND ({_date('data_cadastro')}) IS NOT NULL")}"""
+
+
+def _redelivered(entity: str, table: str, raw: list[str]) -> str:
+    row = "list_value(" + ", ".join(raw) + ")"
+    return f"""f_{entity} AS (SELECT source_file, min(landed_at) AS landed_at, count(*) AS rows,
+              list_sort(list({row}::VARCHAR)) AS content FROM {table} GROUP BY source_file),
+r_{entity} AS (SELECT '{entity}' AS entity, {_base('source_file')} AS file_name, landed_at, rows,
+              first_value({_base('source_file')}) OVER w AS original_file, first_value(landed_at) OVER w AS original_landed_at,
+              row_number() OVER w AS rn
+       FROM f_{entity} WINDOW w AS (PARTITION BY content ORDER BY landed_at, {_base('source_file')}))"""
+
+
+REDELIVERED_FILES_SQL = f"""WITH {_redelivered('vendas', 'raw_vendas', _VENDAS_RAW)},
+{_redelivered('clientes', 'raw_clientes', _CLIENTES_RAW)}
+SELECT entity, file_name, original_file, landed_at, original_landed_at, rows FROM r_vendas WHERE rn > 1
+UNION ALL SELECT entity, file_name, original_file, landed_at, original_landed_at, rows FROM r_clientes WHERE rn > 1"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH c AS (SELECT entity, list(name ORDER BY position) AS contract
+           FROM (SELECT DISTINCT entity, position, name FROM contract_fields WHERE dataset = 'silver') GROUP BY entity),
+f AS (SELECT path, entity, list_transform(string_split(header, ','), lambda h: trim(h)) AS hdr FROM landed_files
+      WHERE lower(path) LIKE '%.csv' AND header IS NOT NULL),
+j AS (SELECT f.path, f.entity, f.hdr, c.contract,
+             list_filter(c.contract, lambda x: NOT list_contains(f.hdr, x)) AS missing,
+             list_filter(f.hdr, lambda x: NOT list_contains(c.contract, x)) AS extra,
+             list_transform(list_filter(c.contract, lambda x: list_contains(f.hdr, x)), lambda x: list_position(f.hdr, x)) AS pos
+      FROM f JOIN c USING (entity))
+SELECT path, entity, missing, extra, pos = list_sort(pos) AS in_order, len(missing) > 0 OR pos <> list_sort(pos) AS drifted FROM j"""

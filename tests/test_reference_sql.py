@@ -52,6 +52,11 @@ CASES = {
     "quarantine_rejected_rows": (jobs.quarantine_rejected_rows_job, ref.QUARANTINE_REJECTED_ROWS_SQL),
     "bronze_silver_reconciliation": (jobs.bronze_silver_reconciliation_job, ref.BRONZE_SILVER_RECONCILIATION_SQL),
     "freshness_report": (jobs.freshness_report_job, ref.FRESHNESS_REPORT_SQL),
+    "cast_failure_report": (jobs.cast_failure_report_job, ref.CAST_FAILURE_REPORT_SQL),
+    "silver_column_profile": (jobs.silver_column_profile_job, ref.SILVER_COLUMN_PROFILE_SQL),
+    "data_quality_scorecard": (jobs.data_quality_scorecard_job, ref.DATA_QUALITY_SCORECARD_SQL),
+    "redelivered_files": (jobs.redelivered_files_job, ref.REDELIVERED_FILES_SQL),
+    "schema_drift_report": (jobs.schema_drift_report_job, ref.SCHEMA_DRIFT_REPORT_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
