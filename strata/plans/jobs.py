@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import method_key
 from strata.operators.audit import ingest_timestamp, processed_timestamp
+from strata.operators import contract as contract_ops
 from strata.operators.contract import apply_contract
 from strata.plans import compaction, current, customers, models, publish, quality, refine, sales
 from strata.plans.ingest import read_bronze, write_bronze
@@ -443,3 +444,79 @@ def daily_revenue_forecast_job(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_segments_kmeans_job(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segments(current.current_sales(spark, root), current.current_customers(spark, root))
+
+
+# Single operators over the landed sales ----------------------------------------------
+#
+# Each runs one step of the bronze/silver build on its own and returns rows
+# without paths or clock values, so the step can be checked in isolation.
+
+def _bronze_sales_folder(spark: SparkSession, root: str) -> DataFrame:
+    return read_bronze(spark, write_bronze_from_landed(spark, root, "vendas"))
+
+
+def parquet_scan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze sales read back from Parquet without schema merging (entity columns)."""
+    return _bronze_sales_folder(spark, root).select(*ENTITY_COLUMNS["vendas"])
+
+
+def bronze_sink_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a bronze folder that already holds other rows; return what it holds after."""
+    path = scratch_dir(spark, "bronze_sink")
+    rows = LandedTables(spark, root).landed_rows("vendas").drop("_landed_at")
+    # An earlier load with different rows, which the next write must replace.
+    write_bronze(ingest_timestamp(rows.withColumn("id", F.lit("stale")), run_timestamp()), path)
+    write_bronze(ingest_timestamp(rows, run_timestamp()), path)
+    return read_bronze(spark, path).select(*ENTITY_COLUMNS["vendas"])
+
+
+def silver_sink_job(spark: SparkSession, root: str) -> DataFrame:
+    """Replace a silver folder that already holds other rows; return its contract columns after."""
+    contract = silver_contract(spark, root, "vendas")
+    path = scratch_dir(spark, "silver_sink")
+    silver = _silver_sales(spark, root)
+    # An earlier load with different rows, which the next write must replace.
+    silver.withColumn("id", F.lit(-1)).write.mode("overwrite").parquet(path)
+    silver.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*contract.column_names)
+
+
+def _stamp_counts(df: DataFrame, column: str) -> DataFrame:
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(column).alias("stamped_rows"),
+        F.countDistinct(column).alias("distinct_stamps"),
+    )
+
+
+def ingest_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, stamped rows and distinct load times of one bronze write (one instant per run)."""
+    return _stamp_counts(_bronze_sales_folder(spark, root), "_bronze_ingested_at")
+
+
+def processed_timestamp_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, stamped rows and distinct processing times of one silver write."""
+    return _stamp_counts(bronze_to_silver_job(spark, root), "dw_processed_at")
+
+
+def contract_project_job(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze sales reduced to the contract columns, in contract order, as text."""
+    return contract_ops.contract_project(_bronze_sales_folder(spark, root), silver_contract(spark, root, "vendas"))
+
+
+def contract_cast_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every bronze sales row with its contract columns cast (nothing dropped)."""
+    return contract_ops.contract_cast(_bronze_sales_folder(spark, root), silver_contract(spark, root, "vendas"))
+
+
+def required_filter_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cast rows without those missing a REQUIRED value (before trimming)."""
+    contract = silver_contract(spark, root, "vendas")
+    return contract_ops.required_filter(contract_ops.contract_cast(_bronze_sales_folder(spark, root), contract), contract)
+
+
+def trim_strings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cast, filtered rows with their text columns trimmed of spaces."""
+    contract = silver_contract(spark, root, "vendas")
+    kept = contract_ops.required_filter(contract_ops.contract_cast(_bronze_sales_folder(spark, root), contract), contract)
+    return contract_ops.trim_strings(kept, contract_ops.string_columns(contract))

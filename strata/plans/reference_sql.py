@@ -562,3 +562,28 @@ j AS (SELECT f.path, f.entity, f.hdr, c.contract,
              list_transform(list_filter(c.contract, lambda x: list_contains(f.hdr, x)), lambda x: list_position(f.hdr, x)) AS pos
       FROM f JOIN c USING (entity))
 SELECT path, entity, missing, extra, pos = list_sort(pos) AS in_order, len(missing) > 0 OR pos <> list_sort(pos) AS drifted FROM j"""
+
+PARQUET_SCAN_SQL = f"""WITH {_SALES_TYPED}
+SELECT id, cliente_id, produto_id, data_venda, valor_total, quantidade, metodo_pagto, canal, loja, cod_autorizacao, observacao
+FROM bronze_v"""
+
+BRONZE_SINK_SQL = PARQUET_SCAN_SQL
+
+SILVER_SINK_SQL = f"""WITH {_SALES_TYPED}
+SELECT id, cliente_id, produto_id, data_venda, valor_total, quantidade, metodo_pagto FROM silver_v"""
+
+INGEST_TIMESTAMP_SQL = f"WITH {_SALES_TYPED} SELECT count(*) AS rows, count(*) AS stamped_rows, 1 AS distinct_stamps FROM bronze_v"
+
+PROCESSED_TIMESTAMP_SQL = f"WITH {_SALES_TYPED} SELECT count(*) AS rows, count(*) AS stamped_rows, 1 AS distinct_stamps FROM silver_v"
+
+CONTRACT_PROJECT_SQL = f"""WITH {_SALES_TYPED}
+SELECT id, cliente_id, produto_id, data_venda, valor_total, quantidade, metodo_pagto FROM bronze_v"""
+
+CONTRACT_CAST_SQL = f"""WITH {_SALES_TYPED}
+SELECT id, cliente_id, produto_id, data_venda, valor_total, quantidade, metodo_pagto FROM typed_v"""
+
+REQUIRED_FILTER_SQL = f"""WITH {_SALES_TYPED}
+SELECT id, cliente_id, produto_id, data_venda, valor_total, quantidade, metodo_pagto FROM typed_v
+WHERE id IS NOT NULL AND cliente_id IS NOT NULL AND data_venda IS NOT NULL"""
+
+TRIM_STRINGS_SQL = SILVER_SINK_SQL

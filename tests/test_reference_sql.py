@@ -57,6 +57,15 @@ CASES = {
     "data_quality_scorecard": (jobs.data_quality_scorecard_job, ref.DATA_QUALITY_SCORECARD_SQL),
     "redelivered_files": (jobs.redelivered_files_job, ref.REDELIVERED_FILES_SQL),
     "schema_drift_report": (jobs.schema_drift_report_job, ref.SCHEMA_DRIFT_REPORT_SQL),
+    "parquet_scan": (jobs.parquet_scan_job, ref.PARQUET_SCAN_SQL),
+    "bronze_sink": (jobs.bronze_sink_job, ref.BRONZE_SINK_SQL),
+    "silver_sink": (jobs.silver_sink_job, ref.SILVER_SINK_SQL),
+    "ingest_timestamp": (jobs.ingest_timestamp_job, ref.INGEST_TIMESTAMP_SQL),
+    "processed_timestamp": (jobs.processed_timestamp_job, ref.PROCESSED_TIMESTAMP_SQL),
+    "contract_project": (jobs.contract_project_job, ref.CONTRACT_PROJECT_SQL),
+    "contract_cast": (jobs.contract_cast_job, ref.CONTRACT_CAST_SQL),
+    "required_filter": (jobs.required_filter_job, ref.REQUIRED_FILTER_SQL),
+    "trim_strings": (jobs.trim_strings_job, ref.TRIM_STRINGS_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]
