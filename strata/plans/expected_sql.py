@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""Expected SQL (DuckDB dialect) stating what each job returns.
 
 The landed tables are registered as views under their own names (raw_vendas,
 raw_clientes, landed_files, contract_fields). Each constant below is a complete

@@ -1,11 +1,11 @@
-"""Each job equals its reference SQL (DuckDB over the same landed tables)."""
+"""Each job equals its expected SQL (DuckDB over the same landed tables)."""
 
 from __future__ import annotations
 
 import pytest
 
 from strata.plans import jobs
-from strata.plans import reference_sql as ref
+from strata.plans import expected_sql as ref
 from tests.compare import diff
 from tests.conftest import data_dir
 
@@ -73,7 +73,7 @@ SCALES = ["sf0.001", "odd"]
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_expected_sql(spark, name, scale):
     job, sql = CASES[name]
     folder = data_dir(scale)
     problem = diff(job(spark, folder), sql, folder)
