@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.contracts import Contract
+from strata.operators.joins import salted_join
 from strata.operators.latest import pick_per_key
 from strata.plans.context import silver_contract, silver_with_lineage
 from strata.sources.landing import base_name
+from strata.workspace import materialize
 
 
 def _value_columns(contract: Contract, key: str = "id") -> list[str]:
@@ -105,8 +107,10 @@ def customer_history_frame(spark: SparkSession, root: str) -> DataFrame:
 def sales_with_customer_asof(sales: DataFrame, history: DataFrame) -> DataFrame:
     """Attach the customer version valid when each sale's file landed (point-in-time join).
 
-    An equi-join on the customer id followed by the interval condition; a
-    customer has few versions, so each sale meets only its own customer's rows.
+    An equi-join on the customer id plus the interval condition; a customer has
+    few versions, so each sale meets only its own customer's rows. Customers
+    holding a large share of sales (the walk-in customer) are salted so their
+    sales spread over many tasks.
     """
     h = history.select(
         F.col("id").alias("_cid"), "valid_from", "valid_to",
@@ -114,12 +118,11 @@ def sales_with_customer_asof(sales: DataFrame, history: DataFrame) -> DataFrame:
         F.col("cidade").alias("customer_cidade"), F.col("version").alias("customer_version"),
     )
     s = sales.select("id", "cliente_id", "data_venda", "valor_total", "landed_at")
-    cond = (
-        (F.col("cliente_id") == F.col("_cid"))
-        & (F.col("valid_from") <= F.col("landed_at"))
-        & (F.col("valid_to").isNull() | (F.col("landed_at") < F.col("valid_to")))
+    within = (F.col("valid_from") <= F.col("landed_at")) & (
+        F.col("valid_to").isNull() | (F.col("landed_at") < F.col("valid_to"))
     )
-    return s.join(h, cond, "left").select(
+    joined = salted_join(materialize(s), h, "cliente_id", "_cid", within, "left")
+    return joined.select(
         "id", "cliente_id", "data_venda", "valor_total",
         "customer_status", "customer_estado", "customer_cidade", "customer_version",
     )

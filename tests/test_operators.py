@@ -43,3 +43,16 @@ def test_misra_gries_error_bound(spark):
     for key, c in truth.items():
         assert c - n / 51 <= est.get(key, 0) <= c
     assert len(est) <= 50
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from strata.operators.joins import salted_join
+
+    # Key 1 holds a third of the large side; key 9 has no partner.
+    large = spark.createDataFrame([(i, 1 if i % 3 == 0 else i % 50 + 2, i % 7) for i in range(3000)] + [(5000, 9, 1)],
+                                  "id int, k int, t int")
+    small = spark.createDataFrame([(k, v, v * 2) for k in range(1, 52) for v in range(3)], "sk int, lo int, hi int")
+    cond = (F.col("t") >= F.col("lo")) & (F.col("t") < F.col("hi"))
+    plain = large.join(small, (F.col("k") == F.col("sk")) & cond, "left")
+    salted = salted_join(large, small, "k", "sk", cond, "left", buckets=8)
+    assert sorted(map(tuple, plain.collect()), key=repr) == sorted(map(tuple, salted.select(*plain.columns).collect()), key=repr)
