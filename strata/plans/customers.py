@@ -31,6 +31,7 @@ def standardize(customers: DataFrame) -> DataFrame:
 
 
 def contact_validation(customers: DataFrame) -> DataFrame:
+    """Customers whose e-mail or phone fails the shape rules, with a flag per contact."""
     checked = customers.select(
         "id", "email", "telefone",
         text.email_ok(F.col("email")).alias("email_ok"),
@@ -98,6 +99,7 @@ def golden_records(people: DataFrame, std: DataFrame, customers: DataFrame) -> D
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
+    """Per month and (from, to) status pair: transitions between consecutive customer versions."""
     status = F.coalesce(F.lower(F.trim(F.col("status"))), F.lit("unknown"))
     w = Window.partitionBy("id").orderBy("version")
     steps = history.select(
@@ -110,6 +112,7 @@ def status_transitions(history: DataFrame) -> DataFrame:
 
 
 def signup_cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per sign-up month cohort and months since sign-up: cohort size, active buyers and retention."""
     cohort = customers.where(F.col("id") != WALK_IN).select(
         F.col("id").alias("cliente_id"), F.trunc("data_cadastro", "month").alias("cohort")
     )
@@ -126,6 +129,7 @@ def signup_cohort_retention(sales: DataFrame, customers: DataFrame) -> DataFrame
 
 
 def first_purchase_lag(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per sign-up month: buyers and the days from sign-up to first purchase (mean, min, max, same-day share)."""
     first = sales.groupBy("cliente_id").agg(F.min("data_venda").alias("first_sale"))
     c = customers.where(F.col("id") != WALK_IN).select(F.col("id").alias("cliente_id"), "data_cadastro")
     lags = first.join(c, "cliente_id").withColumn("lag", F.datediff("first_sale", "data_cadastro"))
@@ -139,6 +143,7 @@ def first_purchase_lag(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Customer ids with current sales but no current customer record, with their sales summary."""
     per_customer = sales.groupBy("cliente_id").agg(
         F.count(F.lit(1)).alias("sales"),
         F.min("data_venda").alias("first_sale"),
@@ -150,6 +155,7 @@ def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customers_without_sales(sales: DataFrame, customers: DataFrame, as_of: date = date(2026, 6, 30)) -> DataFrame:
+    """Current customers with no current sale, with days since sign-up."""
     buyers = sales.select(F.col("cliente_id").alias("id")).distinct()
     return customers.join(buyers, "id", "left_anti").select(
         "id", "nome", "email", "status", "data_cadastro",

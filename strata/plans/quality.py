@@ -66,6 +66,7 @@ class PreflightFailed(ValueError):
 
 
 def rows_per_source_file(bronze: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Bronze rows per source file base name, with the landing time from the listing."""
     per_file = bronze.groupBy("_source_file").agg(F.count(F.lit(1)).alias("row_count"))
     listing = landed_files.select(F.col("path").alias("_source_file"), "landed_at")
     return per_file.join(listing, "_source_file", "left").select(
@@ -74,6 +75,7 @@ def rows_per_source_file(bronze: DataFrame, landed_files: DataFrame) -> DataFram
 
 
 def schema_drift_report(landed_files: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per landed CSV: contract columns missing from its header, extra header names, and order drift."""
     silver = fields.where(F.col("dataset") == "silver").dropDuplicates(["contract_key", "position"])
     contract_cols = silver.groupBy("entity").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("position", "name"))), lambda s: s["name"]).alias("_contract")
@@ -92,6 +94,7 @@ def schema_drift_report(landed_files: DataFrame, fields: DataFrame) -> DataFrame
 
 
 def unread_landed_objects(landed_files: DataFrame) -> DataFrame:
+    """Objects the bronze scan skips, with the reason (subfolder, hidden or extension)."""
     reason = skip_reason(F.col("path"))
     return landed_files.select("path", "entity", "landed_at", reason.alias("reason")).where(F.col("reason").isNotNull())
 
@@ -107,6 +110,7 @@ def quarantine(bronze: DataFrame, contract: Contract, raw_columns: list[str]) ->
 
 
 def cast_failure_report(bronze: DataFrame, contract: Contract, entity: str) -> DataFrame:
+    """Per contract column: raw nulls, values that fail to cast, NaN values and fractional integers."""
     aggs, rows = [], []
     for i, c in enumerate(contract.columns):
         raw, value = q(c.name), cast_to(q(c.name), c.type)
@@ -125,6 +129,7 @@ def cast_failure_report(bronze: DataFrame, contract: Contract, entity: str) -> D
 
 
 def silver_column_profile(silver: DataFrame, contract: Contract, entity: str) -> DataFrame:
+    """Per silver column: rows, nulls, distinct values and text minimum and maximum."""
     aggs, rows = [], []
     for i, c in enumerate(contract.columns):
         col = q(c.name)
@@ -147,6 +152,7 @@ def silver_column_profile(silver: DataFrame, contract: Contract, entity: str) ->
 
 
 def reconciliation(bronze: DataFrame, contract: Contract, entity: str) -> DataFrame:
+    """Per source file: bronze rows, rows kept by silver, and rows dropped."""
     typed = bronze.select(
         "_source_file", *[cast_to(q(c.name), c.type).alias(c.name) for c in contract.columns]
     )
@@ -160,6 +166,7 @@ def reconciliation(bronze: DataFrame, contract: Contract, entity: str) -> DataFr
 
 
 def late_rows_report(silver_lineage: DataFrame, late_days: int = 3) -> DataFrame:
+    """Per UTC landing date: silver rows, rows landing more than late_days after their sale date, and the worst lag."""
     lag = F.datediff(utc_date("_landed_at"), F.col("data_venda"))
     rows = silver_lineage.select(utc_date("_landed_at").alias("landing_date"), lag.alias("lag_days"))
     return rows.groupBy("landing_date").agg(
@@ -170,6 +177,7 @@ def late_rows_report(silver_lineage: DataFrame, late_days: int = 3) -> DataFrame
 
 
 def freshness(bronze: DataFrame, silver: DataFrame, entity: str, business_date: str) -> DataFrame:
+    """Files read, latest landing time, latest business date and the lag between them, for one entity."""
     files = bronze.groupBy().agg(
         F.countDistinct("_source_file").alias("files_read"), F.max("_landed_at").alias("last_landed_at")
     )
@@ -185,6 +193,7 @@ def freshness(bronze: DataFrame, silver: DataFrame, entity: str, business_date:
 
 
 def quality_scorecard(bronze: DataFrame, contract: Contract, entity: str, raw_columns: list[str]) -> DataFrame:
+    """Per UTC landing date: files, bronze rows, rows silver rejects and repeated lines within a file."""
     typed_ok = required_present_raw(contract)
     tagged = bronze.select(
         "_source_file", utc_date("_landed_at").alias("landing_date"), typed_ok.alias("_ok"),
@@ -274,6 +283,7 @@ def daily_active_customers_approx(sales: DataFrame, lg_k: int = 14) -> DataFrame
 
 
 def sale_value_quantiles(sales: DataFrame, key: Column, accuracy: int = 10000) -> DataFrame:
+    """Per payment method: valid amounts and their 25/50/75/90/99th percentiles (Greenwald-Khanna)."""
     valid = F.col("valor_total").isNotNull() & ~F.isnan("valor_total")
     v = F.col("valor_total").cast("double")
     qs = F.percentile_approx(v, [0.25, 0.5, 0.75, 0.9, 0.99], accuracy)

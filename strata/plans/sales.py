@@ -23,6 +23,7 @@ WALK_IN = 1
 
 
 def valid_amount(col: str = "valor_total") -> Column:
+    """True when the amount is neither null nor NaN."""
     return F.col(col).isNotNull() & ~F.isnan(F.col(col))
 
 
@@ -32,14 +33,17 @@ def revenue(col: str = "valor_total") -> Column:
 
 
 def month_of(col: str) -> Column:
+    """First day of the month of a date column."""
     return F.trunc(F.col(col), "month")
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
+    """num / den, or null when den is null or 0."""
     return F.when(den.isNotNull() & (den != 0), num / den)
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
+    """Per sale date: sales, revenue, units, distinct customers and average ticket (over valid amounts)."""
     return sales.groupBy(F.col("data_venda").alias("sale_date")).agg(
         F.count(F.lit(1)).alias("sales"),
         revenue().alias("revenue"),
@@ -54,6 +58,7 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 
 def revenue_by_payment_method(sales: DataFrame) -> DataFrame:
     # Normalise the (few) distinct raw method texts per month, not every row.
+    """Per month and normalised payment method: sales, revenue and the method's share of the month."""
     per_raw = sales.groupBy(month_of("data_venda").alias("month"), "metodo_pagto").agg(
         F.count(F.lit(1)).alias("sales"),
         F.sum(F.when(valid_amount(), F.col("valor_total").cast("double"))).alias("revenue"),
@@ -66,6 +71,7 @@ def revenue_by_payment_method(sales: DataFrame) -> DataFrame:
 
 
 def payment_method_pivot(sales: DataFrame) -> DataFrame:
+    """Monthly revenue with one column per main payment method, the rest as other, and the total."""
     per_raw = sales.groupBy(month_of("data_venda").alias("month"), "metodo_pagto").agg(
         F.sum(F.when(valid_amount(), F.col("valor_total").cast("double"))).alias("revenue")
     )
@@ -98,6 +104,7 @@ def with_state(per_customer: DataFrame, customers_std: DataFrame) -> DataFrame:
 
 
 def revenue_by_state(sales: DataFrame, customers_std: DataFrame) -> DataFrame:
+    """Per month and customer state ('walk_in' for customer 1, 'unknown' without a state): sales, customers, revenue."""
     rows = with_state(sales_per_customer_month(sales), customers_std)
     return rows.groupBy("month", "state").agg(
         F.sum("sales").alias("sales"),
@@ -107,6 +114,7 @@ def revenue_by_state(sales: DataFrame, customers_std: DataFrame) -> DataFrame:
 
 
 def state_month_rollup(sales: DataFrame, customers_std: DataFrame) -> DataFrame:
+    """Revenue and sales by state and month with state, month and grand-total subtotals (a cube)."""
     rows = with_state(sales_per_customer_month(sales), customers_std)
     cube = rows.cube("state", "month").agg(
         F.grouping_id().alias("_g"),
@@ -123,6 +131,7 @@ def state_month_rollup(sales: DataFrame, customers_std: DataFrame) -> DataFrame:
 
 
 def top_customers(sales: DataFrame, customers: DataFrame, k: int = 100) -> DataFrame:
+    """The k customers with the most revenue (walk-in excluded), ranked, with their share of all revenue."""
     per_customer = materialize(sales.groupBy("cliente_id").agg(
         F.count(F.lit(1)).alias("sales"), F.sum(F.when(valid_amount(), F.col("valor_total").cast("double"))).alias("_rev")
     )).select("cliente_id", "sales", F.coalesce("_rev", F.lit(0.0)).alias("revenue"), "_rev")
@@ -146,6 +155,7 @@ def top_customers(sales: DataFrame, customers: DataFrame, k: int = 100) -> DataF
 
 
 def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
+    """Every month from the first to the last sale, with revenue, the previous month and growth."""
     monthly = materialize(sales.groupBy(month_of("data_venda").alias("month")).agg(
         F.count(F.lit(1)).alias("sales"), revenue().alias("revenue")
     ))
@@ -164,6 +174,7 @@ def monthly_revenue_growth(sales: DataFrame) -> DataFrame:
 
 
 def customer_running_revenue(sales: DataFrame) -> DataFrame:
+    """Per customer and sale date: that day's revenue, cumulative revenue and purchases so far."""
     per_day = sales.groupBy("cliente_id", F.col("data_venda").alias("sale_date")).agg(
         revenue().alias("day_revenue"), F.count(F.lit(1)).alias("_n")
     )
@@ -176,6 +187,7 @@ def customer_running_revenue(sales: DataFrame) -> DataFrame:
 
 
 def customer_rfm(sales: DataFrame, reference: date = date(2026, 7, 1)) -> DataFrame:
+    """Recency, frequency and monetary value per customer with 1-5 quintile scores (5 is best)."""
     per_customer = materialize(sales.where(F.col("cliente_id") != WALK_IN).groupBy("cliente_id").agg(
         F.datediff(F.lit(reference), F.max("data_venda")).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
@@ -198,6 +210,7 @@ def customer_rfm(sales: DataFrame, reference: date = date(2026, 7, 1)) -> DataFr
 
 
 def new_vs_returning_daily(sales: DataFrame) -> DataFrame:
+    """Per sale date: buyers, first-time buyers, returning buyers and the revenue of first-time buyers."""
     per_day = sales.where(F.col("cliente_id") != WALK_IN).groupBy(
         "cliente_id", F.col("data_venda").alias("sale_date")
     ).agg(revenue().alias("rev"))
@@ -212,6 +225,7 @@ def new_vs_returning_daily(sales: DataFrame) -> DataFrame:
 
 
 def product_sales_summary(sales: DataFrame) -> DataFrame:
+    """Per product: sales, units, revenue, distinct buyers and average unit price."""
     priced = valid_amount() & (F.col("quantidade") > 0)
     return sales.where(F.col("produto_id").isNotNull()).groupBy("produto_id").agg(
         F.count(F.lit(1)).alias("sales"),
@@ -226,6 +240,7 @@ def product_sales_summary(sales: DataFrame) -> DataFrame:
 
 
 def unit_price_outliers(sales: DataFrame, k: float = 5.0) -> DataFrame:
+    """Sales whose unit price is non-positive or more than k median absolute deviations from the product median."""
     considered = sales.where(
         F.col("produto_id").isNotNull() & (F.col("quantidade") > 0) & valid_amount()
     ).select("id", "produto_id", (F.col("valor_total").cast("double") / F.col("quantidade")).alias("unit_price"))
@@ -273,6 +288,7 @@ def stratified_day_sample(sales: DataFrame, seed: int = 42, fraction: float = 0.
 
 
 def daily_volume_anomalies(sales: DataFrame, window_days: int = 28, z: float = 3.0) -> DataFrame:
+    """Per sale date: sales against the mean and spread of the previous four weeks, flagged when |z| > 3."""
     counts = materialize(sales.groupBy(F.col("data_venda").alias("sale_date")).agg(F.count(F.lit(1)).alias("sales")))
     days = counts.agg(
         F.explode(F.sequence(F.min("sale_date"), F.max("sale_date"))).alias("sale_date")
