@@ -42,26 +42,31 @@ def strip_ws(col: Column) -> Column:
 
 
 def cast_integer(col: Column) -> Column:
+    """INTEGER: sign, digits and an optional fraction truncated toward zero; else null."""
     s = strip_ws(col)
     whole = F.substring_index(s, ".", 1)
     return F.when(s.rlike(INTEGER_TEXT), whole.try_cast("int"))
 
 
 def cast_float(col: Column) -> Column:
+    """FLOAT (32-bit): decimal or exponent notation, NaN or Infinity; else null."""
     s = strip_ws(col)
     return F.when(s.rlike(FLOAT_TEXT) | s.rlike(FLOAT_SPECIAL_TEXT), s.try_cast("float"))
 
 
 def cast_date(col: Column) -> Column:
+    """DATE: year[-month[-day]] with optional time; missing parts are 1; impossible dates null."""
     s = strip_ws(col)
     return F.when(s.rlike(DATE_TEXT), s.try_cast("date"))
 
 
 def cast_timestamp(col: Column) -> Column:
+    """TIMESTAMP in Spark's text forms, in the session time zone; else null."""
     return strip_ws(col).try_cast("timestamp")
 
 
 def cast_boolean(col: Column) -> Column:
+    """BOOLEAN in Spark's text forms (true/false, t/f, yes/no, y/n, 1/0); else null."""
     return strip_ws(col).try_cast("boolean")
 
 

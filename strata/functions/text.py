@@ -66,6 +66,7 @@ def proper_name(col: Column) -> Column:
 
 
 def email_std(col: Column) -> Column:
+    """E-mail stripped and lower-cased."""
     return F.lower(strip_ws(col))
 
 
@@ -84,19 +85,23 @@ def phone_digits(col: Column) -> Column:
 
 
 def phone_ok(col: Column) -> Column:
+    """Phone shape check (10 or 11 digits after prefixes are removed); null stays null."""
     return F.when(col.isNotNull(), F.length(phone_digits(col)).isin(10, 11))
 
 
 def phone_std(col: Column) -> Column:
+    """The 10 or 11 digits of a valid phone, else null."""
     d = phone_digits(col)
     return F.when(col.isNotNull() & F.length(d).isin(10, 11), d)
 
 
 def state_std(col: Column) -> Column:
+    """Upper-case state code when it is one of the 27 codes, else null."""
     s = F.upper(strip_ws(col))
     return F.when(s.isin(*STATE_CODES), s)
 
 
 def status_std(col: Column) -> Column:
+    """'ativo' or 'inativo' after stripping and lower-casing, else null."""
     s = F.lower(strip_ws(col))
     return F.when(s.isin(*STATUS_VALUES), s)

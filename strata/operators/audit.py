@@ -20,8 +20,10 @@ def stamp(df: DataFrame, name: str, ts: datetime | None = None) -> DataFrame:
 
 
 def ingest_timestamp(df: DataFrame, ts: datetime | None = None) -> DataFrame:
+    """Add ``_bronze_ingested_at``, one instant for the whole write."""
     return stamp(df, "_bronze_ingested_at", ts)
 
 
 def processed_timestamp(df: DataFrame, ts: datetime | None = None) -> DataFrame:
+    """Add ``dw_processed_at``, one instant for the whole write."""
     return stamp(df, "dw_processed_at", ts)

@@ -70,6 +70,7 @@ def trim_strings(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 
 def string_columns(contract: Contract) -> list[str]:
+    """Contract columns stored as text (STRING and unknown types)."""
     return [c.name for c in contract.columns if isinstance(c.data_type, T.StringType)]
 
 

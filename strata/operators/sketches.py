@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 
 def hll_estimate(sketch: Column | str) -> Column:
+    """Distinct-count estimate of an HLL sketch, as double."""
     return F.hll_sketch_estimate(sketch).cast("double")
 
 

@@ -26,6 +26,7 @@ def contracts(spark: SparkSession, root: str) -> ContractSet:
 
 
 def silver_contract(spark: SparkSession, root: str, entity: str) -> Contract:
+    """The entity's silver contract from the landed contract table."""
     return contracts(spark, root).get("silver", entity)
 
 

@@ -66,6 +66,7 @@ def latest_customers(silver_lineage: DataFrame, contract: Contract) -> DataFrame
 
 
 def current_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Current customers from the landed tables (one row per id)."""
     silver = silver_with_lineage(spark, root, "clientes")
     return latest_customers(silver, silver_contract(spark, root, "clientes"))
 
@@ -100,6 +101,7 @@ def customer_history(silver_lineage: DataFrame, contract: Contract) -> DataFrame
 
 
 def customer_history_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Customer history (validity intervals) from the landed tables."""
     silver = silver_with_lineage(spark, root, "clientes")
     return customer_history(silver, silver_contract(spark, root, "clientes"))
 

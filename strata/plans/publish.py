@@ -54,6 +54,7 @@ def ensure_namespace(spark: SparkSession, dataset: str, env: str = "dev") -> Non
 
 
 def table_ddl(contract: Contract, env: str = "dev") -> str:
+    """CREATE TABLE statement for a contract: typed columns, audit columns, partitioning, comment, labels."""
     cols = []
     for c in contract.columns:
         comment = f" COMMENT {_sql_str(REQUIRED_COMMENT)}" if c.required else ""
@@ -70,6 +71,7 @@ def table_ddl(contract: Contract, env: str = "dev") -> str:
 
 
 def create_contract_table(spark: SparkSession, contract: Contract, env: str = "dev") -> str:
+    """Create the contract's namespace and table when absent; returns its name."""
     ensure_namespace(spark, contract.dataset, env)
     spark.sql(table_ddl(contract, env))
     return f"{contract.dataset}.{contract.table}"

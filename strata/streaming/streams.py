@@ -63,6 +63,7 @@ def raw_files_to_bronze(
 
 
 def read_streamed_bronze(spark: SparkSession, bronze_folder: str) -> DataFrame:
+    """Bronze rows written by the raw-file stream."""
     return spark.read.parquet(bronze_folder).drop("_batch")
 
 
@@ -135,6 +136,7 @@ def dedup_first_landed(
 
 
 def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
+    """Rows emitted by the dedup stream."""
     return spark.read.parquet(out_path).drop("_batch")
 
 
