@@ -31,12 +31,16 @@ class SubwordEncoder:
         if len(self._known) > REMEMBERED:
             self._known = {}
         known = self._known
-        fresh = list(set().union(*cut) - known.keys())
+        found = [list(map(known.get, parts)) for parts in cut]
+        fresh = list({part for parts, ids in zip(cut, found) for part, each in zip(parts, ids) if each is None})
         pieces = self._split([" " + part for part in fresh] + heads)
-        words = list(set().union(*pieces))
-        ids = dict(zip(words, self._encode_words(words)))
+        # A pre-token with its space may be known as a whole piece.
+        ids = {word: known.get(word[1:]) if word[0] == " " else None for word in set().union(*pieces)}
+        words = [word for word, each in ids.items() if each is None]
+        ids.update(zip(words, self._encode_words(words)))
         packed = [ids[each[0]] if len(each) == 1 else b"".join([ids[word] for word in each]) for each in pieces]
         known.update(zip(fresh, packed))
         return [
-            head + b"".join([known[part] for part in parts]) for head, parts in zip(packed[len(fresh):], cut)
+            head + b"".join([each or known[part] for part, each in zip(parts, ids)])
+            for head, parts, ids in zip(packed[len(fresh):], cut, found)
         ]

@@ -1,11 +1,11 @@
 """Token-id files: concatenated ids with document boundaries in near-minimal space.
 
-A store is a folder of Parquet files. Each row is a block of whole documents in
+A store is a folder of Parquet files. Each row of ``blocks`` holds whole documents in
 ascending id order: one array with all their token ids (16 bits each where the
 vocabulary allows, else 32), and two Elias-Fano sequences, the documents' ids and
 the positions where they end in the array. Elias-Fano keeps a rising sequence of
 n values below u in about 2 + log2(u/n) bits each and still finds any value by
-itself, so no table of 64-bit offsets is needed. Spark commits the files, so a
+itself, so no table of 64-bit offsets is needed; ``starts`` counts the ids before each block. Spark commits the files, so a
 lost task leaves none behind, and any file system that Spark knows will do.
 
 A null text is an empty document: only its end id is stored. Rows without a
@@ -94,10 +94,12 @@ def _encoder(tokenizer_json: str, width: int) -> SubwordEncoder:
     split = regex.compile(SPLIT_PATTERN).findall
     spell = dict(zip(range(256), byte_characters()))
     code = {2: "H", 4: "I"}[width]
+    packs = [struct.Struct(f"<{n}{code}").pack for n in range(32)]
 
     def encode_words(words: list[str]) -> list[bytes]:
-        found = (tokenizer.model.tokenize(word.encode().decode("latin-1").translate(spell)) for word in words)
-        return [struct.pack(f"<{len(tokens)}{code}", *[token.id for token in tokens]) for tokens in found]
+        tokenize = tokenizer.model.tokenize
+        ids = [[token.id for token in tokenize(word.encode().decode("latin-1").translate(spell))] for word in words]
+        return [packs[len(each)](*each) if len(each) < len(packs) else struct.pack(f"<{len(each)}{code}", *each) for each in ids]
 
     return SubwordEncoder(lambda parts: list(map(split, parts)), encode_words)
 
@@ -162,7 +164,15 @@ def write_token_store(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
 
     encoded = map_pieces(rows, encode, "shard int, id bigint, tokens binary", rows=1024)
     ordered = encoded.repartition("shard").sortWithinPartitions("shard", "id")
-    ordered.mapInArrow(lambda batches: _blocks(batches, width, block_tokens), BLOCK_SCHEMA).write.parquet(path)
+    blocks = ordered.mapInArrow(lambda batches: _blocks(batches, width, block_tokens), BLOCK_SCHEMA)
+    # Small row groups let a reader's tasks hold few blocks at once.
+    blocks.write.option("parquet.block.size", 16 << 20).parquet(f"{path}/blocks")
+    # One small row for each block: about a million ids.
+    before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = docs.sparkSession.read.parquet(f"{path}/blocks").select(
+        "shard", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("block_start")
+    )
+    starts.write.parquet(f"{path}/starts")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -170,10 +180,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     ``token_ids`` holds little-endian unsigned 32-bit ids, the end id included.
     """
-    blocks = spark.read.parquet(path)
-    before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
-    # One small row for each block: about a million ids.
-    starts = blocks.select("shard", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("block_start"))
+    blocks, starts = (spark.read.parquet(f"{path}/{name}") for name in ("blocks", "starts"))
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
