@@ -13,7 +13,7 @@ from collections.abc import Callable
 CUT = re.compile(r" (?<=\S )(?=\S)").split
 
 # Pieces remembered by one worker before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 class SubwordEncoder:

@@ -5,8 +5,9 @@ ascending id order: one array with all their token ids (16 bits each where the
 vocabulary allows, else 32), and two Elias-Fano sequences, the documents' ids and
 the positions where they end in the array. Elias-Fano keeps a rising sequence of
 n values below u in about 2 + log2(u/n) bits each and still finds any value by
-itself, so no table of 64-bit offsets is needed; ``starts`` counts the ids before each block. Spark commits the files, so a
-lost task leaves none behind, and any file system that Spark knows will do.
+itself, so no table of 64-bit offsets is needed; ``starts`` counts the ids before
+each block. Spark commits the files, so a lost task leaves none behind, and any file
+system that Spark knows will do.
 
 A null text is an empty document: only its end id is stored. Rows without a
 document id come first and read back without one. Repeated rows stay repeated.
@@ -137,7 +138,7 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int, block_tokens: int) ->
 
 
 def write_token_store(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_column: str = "doc_id",
-                      text_column: str = "text", shard_rows: int = 16_384, block_tokens: int = 1 << 20) -> None:
+                      text_column: str = "text", shard_rows: int = 16_384, block_tokens: int = 1 << 18) -> None:
     """Encode every whole text, append ``end_id`` to each, and write a store of all documents in id order.
 
     Documents are dealt into shards of about ``shard_rows`` by ranges of their ids.
@@ -167,7 +168,7 @@ def write_token_store(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
     blocks = ordered.mapInArrow(lambda batches: _blocks(batches, width, block_tokens), BLOCK_SCHEMA)
     # Small row groups let a reader's tasks hold few blocks at once.
     blocks.write.option("parquet.block.size", 16 << 20).parquet(f"{path}/blocks")
-    # One small row for each block: about a million ids.
+    # One small row for each block: about 260,000 ids.
     before = Window.orderBy("shard", "block").rowsBetween(Window.unboundedPreceding, -1)
     starts = docs.sparkSession.read.parquet(f"{path}/blocks").select(
         "shard", "block", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("block_start")
