@@ -123,7 +123,7 @@ class ContractSet:
         key = f"{layer}_{entity}"
         contract = self.contracts.get(key)
         if contract is None or not contract.columns:
-            raise ValueError(f"missing contract configuration for {key!r}")
+            raise ValueError(f"no columns are declared for {key!r}: add this key to the contracts")
         return contract
 
     def entities(self) -> list[str]:

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 FLOAT_SPECIAL_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
-DATE_TEXT = r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}([ T].*)?)?)?$"
+TIME_TEXT = r"([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9](\.[0-9]+)?)?( ?(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?))?"
+DATE_TEXT = rf"^[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T]{TIME_TEXT})?)?)?$"
 
 
 # Characters removed around a value before it is cast: space, tab, line feed,

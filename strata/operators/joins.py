@@ -37,9 +37,6 @@ def salted_join(
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``large_key == small_key`` (and ``condition``), salting heavy keys."""
     hot = heavy_keys(large, large_key, share)
-    if not hot:
-        cond = F.col(large_key) == F.col(small_key)
-        return large.join(small, cond if condition is None else cond & condition, how)
     is_hot_large = F.col(large_key).isin(hot)
     salted_large = large.withColumn(
         "_salt", F.when(is_hot_large, F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets))).otherwise(0)

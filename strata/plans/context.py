@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,14 +13,9 @@ from strata.sources.tables import LandedTables
 LINEAGE = ("_source_file", "_landed_at")
 
 
-@lru_cache(maxsize=32)
-def _contracts(spark_id: int, root: str, spark_holder: tuple) -> ContractSet:
-    return LandedTables(spark_holder[0], root).contracts()
-
-
 def contracts(spark: SparkSession, root: str) -> ContractSet:
-    """Contracts from ``<root>/contract_fields.parquet`` (loaded once per session)."""
-    return _contracts(id(spark), root, (spark,))
+    """Contracts from ``<root>/contract_fields.parquet``, as they are now."""
+    return LandedTables(spark, root).contracts()
 
 
 def silver_contract(spark: SparkSession, root: str, entity: str) -> Contract:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import text
+from strata.operators.components import connected_components
 from strata.plans.sales import WALK_IN, valid_amount
-from strata.workspace import checkpoint_root
+from strata.workspace import materialize
 
 
 def standardize(customers: DataFrame) -> DataFrame:
@@ -40,50 +41,26 @@ def contact_validation(customers: DataFrame) -> DataFrame:
     return checked.where(~F.coalesce("email_ok", F.lit(True)) | ~F.coalesce("phone_ok", F.lit(True)))
 
 
-def resolve_entities(customer_rows: DataFrame, current_ids: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_entities(customer_rows: DataFrame, current_ids: DataFrame) -> DataFrame:
     """Group customer ids linked, transitively, by a shared e-mail or phone.
 
-    Connected components by iterated minimum-label propagation over the
-    id-contact graph with pointer jumping; every round is checkpointed to cut
-    lineage and stops when no label changes. A shared contact used by very many
-    ids is only ever reduced with ``min``, which Spark pre-aggregates per task.
+    Every id is linked to the smallest id that uses the same contact, and the
+    connected groups of those links are the persons, however long the chains.
     Returns one row per current id: id, person_id (smallest id of its group) and
     group_size (current ids in the group).
     """
-    spark = customer_rows.sparkSession
-    checkpoint_root(spark)
-    keys = customer_rows.select(
-        "id",
-        F.array(
-            F.concat(F.lit("e:"), text.email_std(F.col("email"))),
-            F.concat(F.lit("p:"), text.phone_std(F.col("telefone"))),
-        ).alias("_keys"),
-    )
-    edges = (
-        keys.select("id", F.explode("_keys").alias("key")).where(F.col("key").isNotNull()).distinct()
-        .checkpoint(eager=True)
+    contacts = F.array(
+        F.concat(F.lit("e:"), text.email_std(F.col("email"))), F.concat(F.lit("p:"), text.phone_std(F.col("telefone")))
     )
-    labels = edges.select("id").distinct().withColumn("label", F.col("id"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("kl"))
-        hop = edges.join(key_min, "key").groupBy("id").agg(F.min("kl").alias("nl"))
-        # Pointer jumping: take the label of the label as well.
-        jumped = hop.join(
-            hop.select(F.col("id").alias("nl"), F.col("nl").alias("nl2")), "nl", "left"
-        ).select("id", F.least("nl", F.coalesce("nl2", "nl")).alias("label"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "id").where(
-            F.col("label") < F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity resolution did not converge")
-    people = current_ids.select("id").join(labels, "id", "left").select(
-        "id", F.coalesce("label", "id").alias("person_id")
+    uses = customer_rows.select("id", F.explode(contacts).alias("contact")).where(F.col("contact").isNotNull()).distinct()
+    uses = materialize(uses)
+    first = uses.groupBy("contact").agg(F.min("id").alias("first_id"))
+    groups = connected_components(uses.join(first, "contact").select("id", "first_id"), "id", "first_id")
+    people = current_ids.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("person_id")
     )
-    return people.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("person_id")))
+    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return people.join(sizes, "person_id").select("id", "person_id", "group_size")
 
 
 def golden_records(people: DataFrame, std: DataFrame, customers: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def _date(x: str) -> str:
     m = rf"COALESCE(TRY_CAST(NULLIF(regexp_extract({s}, '^[0-9]{{4}}-([0-9]{{1,2}})', 1), '') AS INTEGER), 1)"
     d = rf"COALESCE(TRY_CAST(NULLIF(regexp_extract({s}, '^[0-9]{{4}}-[0-9]{{1,2}}-([0-9]{{1,2}})', 1), '') AS INTEGER), 1)"
     return (
-        rf"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T].*)?)?)?') "
+        rf"CASE WHEN regexp_full_match({s}, '[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T][0-9]{{1,2}}:[0-9]{{1,2}}(:[0-9]{{1,2}}([.][0-9]+)?)?)?)?)?') "
         rf"THEN TRY(make_date({y}, {m}, {d})) END"
     )
 
@@ -548,8 +548,8 @@ r_{entity} AS (SELECT '{entity}' AS entity, {_base('source_file')} AS file_name,
 
 REDELIVERED_FILES_SQL = f"""WITH {_redelivered('vendas', 'raw_vendas', _VENDAS_RAW)},
 {_redelivered('clientes', 'raw_clientes', _CLIENTES_RAW)}
-SELECT entity, file_name, original_file, landed_at, original_landed_at, rows FROM r_vendas WHERE rn > 1
-UNION ALL SELECT entity, file_name, original_file, landed_at, original_landed_at, rows FROM r_clientes WHERE rn > 1"""
+SELECT entity, file_name, original_file, landed_at, original_landed_at, rows FROM r_vendas WHERE landed_at > original_landed_at
+UNION ALL SELECT entity, file_name, original_file, landed_at, original_landed_at, rows FROM r_clientes WHERE landed_at > original_landed_at"""
 
 SCHEMA_DRIFT_REPORT_SQL = """
 WITH c AS (SELECT entity, list(name ORDER BY position) AS contract

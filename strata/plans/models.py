@@ -79,18 +79,18 @@ def churn_model(sales: DataFrame, customers: DataFrame, seed: int = 7) -> DataFr
 
 
 def revenue_forecast(daily: DataFrame, train_end: date = date(2026, 6, 2), horizon_days: int = 28,
-                     weeks: int = 12) -> DataFrame:
+                     half_life_days: int = 28) -> DataFrame:
     """Forecast daily revenue with a linear trend plus weekday effects.
 
-    The model is fitted on the last ``weeks`` weeks up to ``train_end`` (days
-    without sales count as 0) and extrapolated over the horizon. Also returns
+    The model is fitted on all days up to ``train_end`` (days without sales count
+    as 0), a day's weight halving every ``half_life_days``, and extrapolated over the horizon. Also returns
     the actual revenue and the naive same-weekday-last-week forecast.
     """
     from pyspark.ml.regression import LinearRegression
 
-    start = train_end - timedelta(days=7 * weeks - 1)
     spark = daily.sparkSession
     daily = materialize(daily.select("sale_date", "revenue"))
+    start = daily.agg(F.min("sale_date")).first()[0] or train_end
     calendar = spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(train_end + timedelta(days=horizon_days)))).alias("sale_date")
     )
@@ -103,7 +103,8 @@ def revenue_forecast(daily: DataFrame, train_end: date = date(2026, 6, 2), horiz
     design = VectorAssembler(inputCols=["t", *[f"d{k}" for k in range(2, 8)]], outputCol="features")
     rows = design.transform(series.select("*", *dummies))
     train = rows.where(F.col("sale_date") <= F.lit(train_end))
-    model = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.0).fit(train)
+    weighted = train.withColumn("weight", F.pow(F.lit(2.0), F.col("t") / half_life_days))
+    model = LinearRegression(featuresCol="features", labelCol="revenue", weightCol="weight", regParam=0.0).fit(weighted)
     naive = train.where(F.col("sale_date") > F.lit(train_end - timedelta(days=7))).select(
         "dow", F.col("revenue").alias("naive")
     )

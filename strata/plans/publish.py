@@ -155,7 +155,7 @@ def publish_into_contract_table(spark: SparkSession, df: DataFrame, contract: Co
     """
     name = create_contract_table(spark, contract, env)
     table_cols = [f.name for f in spark.table(name).schema.fields]
-    laid_out = clustered(df.select(*[q(c) for c in table_cols]), contract.partition_field, contract.cluster_fields)
+    laid_out = clustered(df.select(*[q(c) for c in table_cols]), contract.partition_field, contract.cluster_fields, by_range=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
     try:

@@ -249,9 +249,8 @@ def redelivered_files(raw: DataFrame, entity: str, columns: list[str]) -> DataFr
         "*",
         F.first("file_name").over(w).alias("original_file"),
         F.first("landed_at").over(w).alias("original_landed_at"),
-        F.row_number().over(w).alias("_r"),
     )
-    return firsts.where(F.col("_r") > 1).select(
+    return firsts.where(F.col("landed_at") > F.col("original_landed_at")).select(
         F.lit(entity).alias("entity"), "file_name", "original_file", "landed_at", "original_landed_at", "rows"
     )
 

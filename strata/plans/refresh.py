@@ -1,6 +1,7 @@
 """End-to-end refresh of a list of entities: raw -> bronze -> tables -> silver -> tables.
 
-Per entity, in order: ingest the raw folder into bronze, publish ``bronze.<entity>``,
+Per entity, in order: check that the raw files have every contract column (if
+not, the entity's tables stay as they are), ingest the raw folder into bronze, publish ``bronze.<entity>``,
 build silver from the finished bronze folder, and load the contract-declared
 silver table. Every step replaces its output, so a rerun after a stop or a
 failure rebuilds each table from the raw files with no stale rows. Entities do
@@ -14,11 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.contracts import ContractSet
+from strata.contracts import Contract, ContractSet
 from strata.plans.ingest import raw_to_bronze, read_bronze
 from strata.plans.publish import publish_into_contract_table, publish_replace
 from strata.plans.quality import PreflightFailed
 from strata.plans.refine import bronze_to_silver
+from strata.sources.landing import file_headers, parse_header
 from strata.workspace import run_timestamp
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,14 @@ log = logging.getLogger(__name__)
 RESULT_SCHEMA = "entity string, layer string, table_name string, row_count bigint, status string"
 
 
+def missing_columns(spark: SparkSession, raw_folder: str, contract: Contract) -> list[str]:
+    """Contract columns that no file of a raw folder has in its header."""
+    # One row per distinct header line, of which an entity has a few.
+    lines = file_headers(spark, raw_folder).select("header").distinct().collect()
+    present = {name for line in lines for name in parse_header(line["header"]) or []}
+    return [name for name in contract.column_names if name not in present]
+
+
 def refresh_tables(
     spark: SparkSession,
     lake_root: str,
@@ -53,6 +63,9 @@ def refresh_tables(
         try:
             silver_contract = contracts.get("silver", entity)
             silver_table = f"{silver_contract.dataset}.{silver_contract.table}"
+            missing = missing_columns(spark, f"{lake_root}/raw/{entity}", silver_contract)
+            if missing:
+                raise PreflightFailed(f"{silver_contract.key}: no raw file has the contract columns {missing}")
             raw_to_bronze(spark, f"{lake_root}/raw/{entity}", bronze_dir,
                           (columns or {}).get(entity), run_ts)
             published = publish_replace(spark, read_bronze(spark, bronze_dir), bronze_table)
@@ -63,9 +76,6 @@ def refresh_tables(
             rows.append((entity, "silver", silver_table, None, "failed"))
             continue
         try:
-            missing = [c for c in silver_contract.column_names if c not in read_bronze(spark, bronze_dir).columns]
-            if missing:
-                raise PreflightFailed(f"{silver_contract.key}: bronze lacks contract columns {missing}")
             bronze_to_silver(spark, bronze_dir, silver_dir, silver_contract, run_ts)
             loaded = publish_into_contract_table(spark, spark.read.parquet(silver_dir), silver_contract, env)
             rows.append((entity, "silver", silver_table, loaded.count(), "ok"))

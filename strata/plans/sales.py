@@ -262,27 +262,15 @@ def unit_price_outliers(sales: DataFrame, k: float = 5.0) -> DataFrame:
 def stratified_day_sample(sales: DataFrame, seed: int = 42, fraction: float = 0.01) -> DataFrame:
     """Exactly ceil(n * fraction) sales per sale date, chosen by a seeded hash order.
 
-    Each date is sorted only over its candidates: rows whose hash falls below a
-    date-level threshold a few times the needed share. A date with too few
-    candidates (very unlikely) falls back to all of its rows, so counts stay exact.
+    All sales get their position by date and hash from one range-partitioned sort;
+    a date's first positions are its sample, so a large date is sorted by many tasks.
     """
-    sales = materialize(sales.select("data_venda", "id", "cliente_id", "valor_total"))
-    per_day = sales.groupBy("data_venda").agg(F.count(F.lit(1)).alias("_n"))
-    per_day = materialize(per_day.withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long")))
-    u = (F.xxhash64(F.lit(seed), F.col("id")).cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
-    tagged = sales.select("data_venda", "id", "cliente_id", "valor_total", u.alias("_u")).join(
-        per_day, "data_venda"
+    columns = ["data_venda", "id", "cliente_id", "valor_total"]
+    placed = global_position(sales.select(*columns), ["data_venda", F.xxhash64(F.lit(seed), F.col("id")), "id"], "_at")
+    days = placed.groupBy("data_venda").agg(
+        F.min("_at").alias("_first"), F.ceil(F.count(F.lit(1)) * F.lit(fraction)).alias("_k")
     )
-    threshold = F.least(F.lit(1.0), (F.col("_k") * 4 + 16) / F.col("_n"))
-    candidates = tagged.where(F.col("_u") < threshold)
-    enough = candidates.groupBy("data_venda").agg(F.count(F.lit(1)).alias("_c")).join(
-        per_day, "data_venda"
-    ).where(F.col("_c") >= F.col("_k")).select("data_venda", F.lit(True).alias("_ok"))
-    pool = tagged.join(enough, "data_venda", "left").where(
-        (F.col("_ok") & (F.col("_u") < threshold)) | F.col("_ok").isNull()
-    )
-    w = Window.partitionBy("data_venda").orderBy("_u", "id")
-    return pool.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k")).select(
+    return placed.join(days, "data_venda").where(F.col("_at") < F.col("_first") + F.col("_k")).select(
         F.col("data_venda").alias("sale_date"), "id", "cliente_id", "valor_total"
     )
 
@@ -315,26 +303,15 @@ def daily_volume_anomalies(sales: DataFrame, window_days: int = 28, z: float = 3
 def co_purchased_products(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Product pairs bought together by one customer on one day, in at least ``min_baskets`` baskets.
 
-    Frequent pairs are mined with Spark ML's parallel FP-growth, which builds
-    conditional trees per item group instead of listing every pair of every basket.
+    Each product of a basket is paired with the later ones, and pairs are counted
+    in every task before they are shuffled.
     """
-    from pyspark.ml.fpm import FPGrowth
-
     baskets = materialize(
         sales.where(F.col("produto_id").isNotNull() & (F.col("cliente_id") != WALK_IN))
         .groupBy("cliente_id", "data_venda")
         .agg(F.array_sort(F.collect_set("produto_id")).alias("items"))
     )
-    b = baskets.count()
-    if b == 0:
-        return sales.sparkSession.createDataFrame(
-            [], "product_a int, product_b int, baskets bigint, support double"
-        )
-    model = FPGrowth(itemsCol="items", minSupport=min_baskets / b - 1e-12).fit(baskets.select("items"))
-    pairs = model.freqItemsets.where(F.size("items") == 2)
-    a, c = F.array_min("items"), F.array_max("items")
-    return pairs.select(
-        a.cast("int").alias("product_a"), c.cast("int").alias("product_b"),
-        F.col("freq").alias("baskets"), (F.col("freq") / F.lit(b)).alias("support"),
-    ).where(F.col("baskets") >= min_baskets)
-
+    first = baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = first.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    return counts.where(F.col("baskets") >= min_baskets).withColumn("support", F.col("baskets") / F.lit(max(baskets.count(), 1)))

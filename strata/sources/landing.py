@@ -19,6 +19,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ def skip_reason(path: Column) -> Column:
     'subfolder' when it lies deeper than the entity folder, else 'hidden' when its
     base name starts with '_' or '.', else 'extension' unless it ends in '.csv'.
     """
-    in_raw = F.substring_index(path, "raw/", -1)
+    in_raw = F.when(path.startswith("raw/"), F.substring(path, 5, 1 << 30)).otherwise(F.substring_index(path, "/raw/", -1))
     rel = F.substring(in_raw, F.instr(in_raw, "/") + 1, 1 << 30)
     name = base_name(path)
     return (
@@ -73,10 +74,13 @@ def parse_header(line: str | None) -> list[str] | None:
 
 
 def _arrow_uri(uri: str) -> str:
-    """Spark writes local files as ``file:/x``; Arrow wants ``file:///x``."""
-    if uri.startswith("file:/") and not uri.startswith("file://"):
-        return "file://" + uri[len("file:"):]
-    return uri
+    """Spark's path as Arrow wants it: ``file:///x``, ``s3://`` for every S3 scheme, and escaped characters."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        rest = "///" + rest.lstrip("/")
+    elif scheme in ("s3a", "s3n"):
+        scheme = "s3"
+    return f"{scheme}:{quote(rest, safe='/:@')}"
 
 
 def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

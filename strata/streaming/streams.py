@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -13,16 +13,26 @@ from strata.contracts import Contract
 from strata.operators.audit import ingest_timestamp
 from strata.operators.contract import apply_contract
 from strata.operators.latest import pick_per_key
-from strata.plans.incremental import merge_batch
+from strata.plans.incremental import is_absent, merge_batch
 from strata.sources.landing import READ_GLOB, read_csv_files
 
 
+# A file is new however long before the newest one it is dated. Spark keeps every
+# processed file's name on the driver for that.
+FILE_MEMORY = "36500d"
+
+
 def _run(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     query.awaitTermination()
     return query
 
 
+def _parquet_files(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.option("maxFileAge", FILE_MEMORY).parquet(folder)
+
+
 # Raw CSV files -> bronze ------------------------------------------------------------------
 
 def raw_files_to_bronze(
@@ -43,6 +53,7 @@ def raw_files_to_bronze(
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", FILE_MEMORY)
         .load(f"{raw_folder.rstrip('/')}/{READ_GLOB}")
         .select("path")
     )
@@ -79,7 +90,7 @@ def bronze_to_silver_stream(
     max_files_per_trigger: int = 64,
 ):
     """Apply the silver contract to bronze files as they arrive; append via the file sink."""
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(bronze_folder)
+    source = _parquet_files(spark, bronze_folder, schema, max_files_per_trigger)
     silver = apply_contract(source, contract)  # dw_processed_at: the micro-batch time
     return _run(silver.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", silver_folder))
 
@@ -88,7 +99,7 @@ def silver_lineage_stream(
     spark: SparkSession, landed_folder: str, schema: T.StructType, contract: Contract, max_files_per_trigger: int = 64
 ) -> DataFrame:
     """Silver rows with ``_source_file`` and ``_landed_at`` from a stream of landed-row files."""
-    source = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landed_folder)
+    source = _parquet_files(spark, landed_folder, schema, max_files_per_trigger)
     return apply_contract(source, contract, keep=("_source_file", "_landed_at"), stamp=False)
 
 
@@ -124,8 +135,9 @@ def dedup_first_landed(
             if earliest is not None:
                 seen = seen.where(F.col("landed_at") >= F.lit(earliest) - F.expr(f"INTERVAL {keep_days} DAYS"))
             first = first.join(seen.select("id"), "id", "left_anti")
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if not is_absent(error):
+                raise
         (
             first.withColumn("_batch", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -163,12 +175,16 @@ def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, key: str,
 
 # Daily totals with a watermark --------------------------------------------------------------
 
+def event_time(day: Column) -> Column:
+    """The instant at which a date begins in UTC, in any session time zone."""
+    return F.from_utc_timestamp(day.cast("timestamp"), F.current_timezone())
+
+
 def daily_revenue_stream(silver: DataFrame, lateness: str = "365 days") -> DataFrame:
     """Running totals per sale date; event time is the sale date at 00:00 UTC."""
     valid = F.col("valor_total").isNotNull() & ~F.isnan("valor_total")
-    event = F.to_utc_timestamp(F.col("data_venda").cast("timestamp"), F.current_timezone())
     return (
-        silver.withColumn("_event", event)
+        silver.withColumn("_event", event_time(F.col("data_venda")))
         .withWatermark("_event", lateness)
         .groupBy("_event", "data_venda")
         .agg(
