@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from strata.contracts import ContractSet
 from strata.sources.landing import is_read
 
+# Session setting: deal landed rows into this many partitions after the scan. Unset, rows
+# stay as the files hold them; it pays only for a table of few row groups.
+SCAN_PARTITIONS = "strata.scan.partitions"
+
 # Text columns of each entity as they land, in landing order.
 ENTITY_COLUMNS: dict[str, tuple[str, ...]] = {
     "vendas": (
@@ -36,18 +40,6 @@ class LandedTables:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
-    def spread(self, df: DataFrame) -> DataFrame:
-        """Round-robin the rows over the session's cores when the scan has fewer splits.
-
-        A small table stored as one row group scans as one task; the per-row
-        casts that follow would then run on one core. Large inputs already have
-        many splits and are left as they are (no shuffle).
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
-        return df
-
     def raw(self, entity: str) -> DataFrame:
         return self.table(f"raw_{entity}")
 
@@ -68,7 +60,8 @@ class LandedTables:
         """
         cols = ENTITY_COLUMNS[entity]
         raw = self.raw(entity).where(is_read(F.col("source_file")))
-        raw = self.spread(raw.select("source_file", "landed_at", *cols))
+        if partitions := self.spark.conf.get(SCAN_PARTITIONS, None):
+            raw = raw.select("source_file", "landed_at", *cols).repartition(int(partitions))
         return raw.select(
             *[F.col(c) for c in cols],
             F.col("source_file").alias("_source_file"),
