@@ -138,15 +138,17 @@ def _blocks(batches: Iterable[pa.RecordBatch], width: int, block_tokens: int) ->
 
 
 def write_token_store(docs: DataFrame, tokenizer_json: str, path: str, end_id: int, id_column: str = "doc_id",
-                      text_column: str = "text", shard_rows: int = 16_384, block_tokens: int = 1 << 18) -> None:
+                      text_column: str = "text", shard_rows: int = 4096, most_shards: int = 4096,
+                      block_tokens: int = 1 << 18) -> None:
     """Encode every whole text, append ``end_id`` to each, and write a store of all documents in id order.
 
-    Documents are dealt into shards of about ``shard_rows`` by ranges of their ids.
+    Documents are dealt into shards of about ``shard_rows`` by ranges of their ids; a
+    corpus that would need over ``most_shards`` gets that many larger ones.
     """
     width = 2 if max(end_id, Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1) < 1 << 16 else 4
     end = end_id.to_bytes(width, "little")
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    shards = max(1, -(-rows.count() // shard_rows))
+    shards = min(most_shards, max(1, -(-rows.count() // shard_rows)))
     cuts = rows.agg(F.percentile_approx("id", [i / shards for i in range(1, shards)] or [0.5], 100 * shards)).first()[0]
     bounds = np.unique(np.array(cuts or [], np.int64))
 
