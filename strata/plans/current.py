@@ -41,6 +41,12 @@ def latest_sales(silver_lineage: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def month_end_sales(silver_lineage: DataFrame, contract: Contract) -> DataFrame:
+    """One row per sale id and ``known_month``: the version that held at the end of that month."""
+    order = ["_landed_at", "_source_file", *_value_columns(contract)]
+    return pick_per_key(silver_lineage, ["id", "known_month"], order, latest=True).select(*contract.column_names, "known_month")
+
+
 def current_sales(spark: SparkSession, root: str, cutoff: datetime | None = None) -> DataFrame:
     """Current sales from the landed tables, optionally only from files landed by ``cutoff``."""
     silver = silver_with_lineage(spark, root, "vendas")

@@ -117,6 +117,14 @@ def monthly_revenue_growth_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.monthly_revenue_growth(current.current_sales(spark, root))
 
 
+def revenue_restatement_job(spark: SparkSession, root: str) -> DataFrame:
+    month = F.trunc(F.to_date(F.to_utc_timestamp("_landed_at", F.current_timezone())), "month")
+    landed = LandedTables(spark, root).raw("vendas").select(F.col("landed_at").alias("_landed_at"))
+    known = [row[0] for row in landed.select(month).distinct().collect()]  # calendar months
+    rows = silver_with_lineage(spark, root, "vendas").withColumn("known_month", month)
+    return sales.revenue_restatement(current.month_end_sales(rows, silver_contract(spark, root, "vendas")), known)
+
+
 def customer_running_revenue_job(spark: SparkSession, root: str) -> DataFrame:
     return sales.customer_running_revenue(current.current_sales(spark, root))
 

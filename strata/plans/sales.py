@@ -315,3 +315,35 @@ def co_purchased_products(sales: DataFrame, min_baskets: int = 2) -> DataFrame:
     pairs = first.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
     counts = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
     return counts.where(F.col("baskets") >= min_baskets).withColumn("support", F.col("baskets") / F.lit(max(baskets.count(), 1)))
+
+
+def revenue_restatement(versions: DataFrame, known_months: list[date]) -> DataFrame:
+    """Each sale month's sales and revenue as they were known at the end of every later month.
+
+    ``versions`` has the version of a sale that held at the end of each month in which
+    one of its files landed: id, data_venda, valor_total and ``known_month``. A version
+    adds to its sale month from then on, and takes back what it replaces; running sums
+    over ``known_months`` then give every state at once.
+    """
+    # Decimals cancel exactly when an amount is taken back.
+    amount = F.coalesce(F.when(valid_amount(), F.col("valor_total").cast("double").cast("decimal(30,9)")), F.lit(0))
+    states = versions.select("id", "known_month", month_of("data_venda").alias("sale_month"), amount.alias("amount"))
+    of_sale = Window.partitionBy("id").orderBy("known_month")
+    before = lambda name: F.lag(name).over(of_sale).alias(f"old_{name}")
+    steps = states.select("*", before("sale_month"), before("amount"))
+    changes = steps.select("sale_month", "known_month", F.lit(1).alias("n"), "amount").unionAll(
+        steps.where("old_sale_month is not null").select("old_sale_month", "known_month", F.lit(-1), -F.col("old_amount"))
+    )
+    sums = changes.groupBy("sale_month", "known_month").agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"), F.max("n").alias("added")
+    )
+    months = F.array(*[F.lit(month) for month in sorted(known_months)])
+    grid = sums.where("added > 0").groupBy("sale_month").agg(F.min("known_month").alias("first")).select(
+        "sale_month", F.explode(F.filter(months, lambda month: month >= F.col("first"))).alias("known_month")
+    )
+    of_month = Window.partitionBy("sale_month").orderBy("known_month")
+    known = grid.join(sums, ["sale_month", "known_month"], "left").select(
+        "sale_month", "known_month", F.coalesce(F.sum("n").over(of_month), F.lit(0)).alias("sales"),
+        F.coalesce(F.sum("amount").over(of_month), F.lit(0)).cast("double").alias("revenue"),
+    )
+    return known.withColumn("prev_revenue", F.lag("revenue").over(of_month))

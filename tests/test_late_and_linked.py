@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from strata.contracts import ContractSet
 from strata.functions.casts import cast_date
-from strata.plans import customers, quality, sales
+from strata.plans import customers, jobs, quality, sales
 from strata.plans.incremental import committed_version, merge_batch
 from strata.plans.refresh import refresh_tables
 from strata.sources.landing import _arrow_uri, read_csv_folder, skip_reason
 from strata.streaming import streams
+from tests.conftest import data_dir
 
 CUSTOMER = "id int, email string, telefone string"
 
@@ -142,3 +143,25 @@ def test_a_missing_column_keeps_the_old_tables_and_stops_that_entity_only(spark,
     assert {(row.entity, row.status) for row in report} == {("one", "failed"), ("two", "ok")}
     assert [row.id for row in spark.read.parquet(f"{tmp_dir}/bronze/one").collect()] == ["1"]
     assert spark.read.parquet(f"{tmp_dir}/silver/two").count() == 2
+
+
+def test_revenue_is_restated_by_late_sales_and_corrections(spark):
+    rows = [
+        (1, date(2025, 1, 5), 10.0, date(2025, 1, 1)), (1, date(2025, 1, 5), 12.5, date(2025, 3, 1)),  # corrected in March
+        (2, date(2025, 1, 9), 5.0, date(2025, 2, 1)), (3, date(2025, 2, 1), float("nan"), date(2025, 2, 1)),
+        (3, date(2025, 3, 1), 1.0, date(2025, 3, 1)),  # its date moves out of February
+    ]
+    versions = spark.createDataFrame(rows, "id int, data_venda date, valor_total float, known_month date")
+    found = sales.revenue_restatement(versions, [date(2025, month, 1) for month in (1, 2, 3)])
+    assert sorted((row.sale_month.month, row.known_month.month, row.sales, row.revenue, row.prev_revenue) for row in found.collect()) == [
+        (1, 1, 1, 10.0, None), (1, 2, 2, 15.0, 10.0), (1, 3, 2, 17.5, 15.0), (2, 2, 1, 0.0, None), (2, 3, 0, 0.0, 0.0), (3, 3, 1, 1.0, None),
+    ]
+
+
+def test_the_last_known_month_equals_the_current_report(spark):
+    folder = data_dir("sf0.001")
+    restated = jobs.revenue_restatement_job(spark, folder)
+    last = restated.agg(F.max("known_month")).first()[0]
+    known = {row.sale_month: (row.sales, round(row.revenue, 4)) for row in restated.where(F.col("known_month") == last).collect() if row.sales}
+    current = jobs.monthly_revenue_growth_job(spark, folder).collect()
+    assert known == {row.month: (row.sales, round(row.revenue, 4)) for row in current if row.sales}
