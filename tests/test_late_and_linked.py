@@ -1,4 +1,7 @@
-"""Late deliveries, long chains and other rows at the edge of a rule, with results written by hand."""
+"""Late deliveries, long chains and other rows at the edge of a rule, with results written by hand.
+
+All people, sales and files here are made up for the tests.
+"""
 
 from __future__ import annotations
 
