@@ -70,6 +70,7 @@ def test_documents_that_hold_an_item_are_found(spark):
 
 
 def test_odd_texts_and_items(spark):
+    # The question and its answer are made up for the test.
     items = spark.createDataFrame(
         [(1, "What is the tallest hill of Brume?", "Old Tor"), (1, None, None), (2, "", None), (None, "alone", None)],
         "item_id bigint, question string, answer string",
