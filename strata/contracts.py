@@ -193,11 +193,12 @@ class ContractSet:
         doc = {}
         for key in sorted(by_key):
             cfg = by_key[key]
+            in_order = sorted(cfg["rows"], key=lambda r: (r["position"], r["partition_field"] or ""))
             clusters = sorted((tuple(r["cluster_fields"] or ()) for r in cfg["rows"]), key=len)
             doc[key] = {
                 "dataset": first_set(r["dataset"] for r in cfg["rows"]),
                 "entity": first_set(r["entity"] for r in cfg["rows"]),
-                "partition_field": first_set(r["partition_field"] for r in cfg["rows"]),
+                "partition_field": next((r["partition_field"] for r in in_order if r["partition_field"] is not None), None),
                 "cluster_fields": list(clusters[-1]) if clusters else [],
                 "columns": [cfg["cols"][p] for p in sorted(cfg["cols"])],
             }

@@ -12,7 +12,9 @@ filter can then drop rows whose REQUIRED values are missing. The rules:
 * DATE: year-month-day with one- or two-digit month and day, optionally
   followed by a time; a bare year or year-month means its first day; anything
   else, impossible dates included, is null.
-* TIMESTAMP and BOOLEAN: Spark's own text forms.
+* TIMESTAMP: the texts that DATE accepts, with their time of day (midnight when
+  none), in UTC unless they name a zone.
+* BOOLEAN: Spark's own text forms.
 * STRING and unknown types: the text unchanged (trimming is a later step).
 
 All of these are built-in expressions, so they stay inside whole-stage codegen.
@@ -29,6 +31,7 @@ INTEGER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 FLOAT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 FLOAT_SPECIAL_TEXT = r"(?i)^[+-]?(nan|inf|infinity)$"
 TIME_TEXT = r"([01]?[0-9]|2[0-3]):[0-5]?[0-9](:[0-5]?[0-9](\.[0-9]+)?)?( ?(Z|UTC|[+-][0-9]{1,2}(:?[0-9]{2})?))?"
+TIME_PARTS = r"^[^ T]+[ T]([0-9]+:[0-9]+)(:[0-9.]+)?(?: ?(\S+))?$"
 DATE_TEXT = rf"^[0-9]{{4}}(-[0-9]{{1,2}}(-[0-9]{{1,2}}([ T]{TIME_TEXT})?)?)?$"
 
 
@@ -62,8 +65,15 @@ def cast_date(col: Column) -> Column:
 
 
 def cast_timestamp(col: Column) -> Column:
-    """TIMESTAMP in Spark's text forms, in the session time zone; else null."""
-    return strip_ws(col).try_cast("timestamp")
+    """TIMESTAMP: a DATE text and its time of day, in UTC unless it names a zone; else null."""
+    s = strip_ws(col)
+
+    def part(group: int, absent: str) -> Column:
+        found = F.regexp_extract(s, TIME_PARTS, group)
+        return F.when(found == "", F.lit(absent)).otherwise(found)
+
+    instant = F.concat(cast_date(col).cast("string"), F.lit(" "), part(1, "00:00"), part(2, ":00"), part(3, "Z"))
+    return instant.try_cast("timestamp")
 
 
 def cast_boolean(col: Column) -> Column:

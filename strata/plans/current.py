@@ -112,25 +112,30 @@ def customer_history_frame(spark: SparkSession, root: str) -> DataFrame:
     return customer_history(silver, silver_contract(spark, root, "clientes"))
 
 
-def sales_with_customer_asof(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """Attach the customer version valid when each sale's file landed (point-in-time join).
+def with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales with the columns of the customer version valid when each sale's file landed (point-in-time join).
 
     An equi-join on the customer id plus the interval condition; a customer has
     few versions, so each sale meets only its own customer's rows. Customers
     holding a large share of sales (the walk-in customer) are salted so their
     sales spread over many tasks.
     """
-    h = history.select(
-        F.col("id").alias("_cid"), "valid_from", "valid_to",
-        F.col("status").alias("customer_status"), F.col("estado").alias("customer_estado"),
-        F.col("cidade").alias("customer_cidade"), F.col("version").alias("customer_version"),
-    )
-    s = sales.select("id", "cliente_id", "data_venda", "valor_total", "landed_at")
     within = (F.col("valid_from") <= F.col("landed_at")) & (
         F.col("valid_to").isNull() | (F.col("landed_at") < F.col("valid_to"))
     )
-    joined = salted_join(materialize(s), h, "cliente_id", "_cid", within, "left")
-    return joined.select(
+    versions = history.withColumnRenamed("id", "_cid")
+    return salted_join(materialize(sales), versions, "cliente_id", "_cid", within, "left").drop("_cid", "valid_from", "valid_to")
+
+
+def sales_with_customer_asof(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales with their customer's status, place and version as they stood when the sale's file landed."""
+    versions = history.select(
+        "id", "valid_from", "valid_to",
+        F.col("status").alias("customer_status"), F.col("estado").alias("customer_estado"),
+        F.col("cidade").alias("customer_cidade"), F.col("version").alias("customer_version"),
+    )
+    sold = sales.select("id", "cliente_id", "data_venda", "valor_total", "landed_at")
+    return with_customer_version(sold, versions).select(
         "id", "cliente_id", "data_venda", "valor_total",
         "customer_status", "customer_estado", "customer_cidade", "customer_version",
     )

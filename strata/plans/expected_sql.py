@@ -413,7 +413,7 @@ SELECT f.contract_key, f.name AS column_name, f.type,
 FROM f"""
 
 CONTRACT_TABLES_SQL = """
-WITH f AS (SELECT DISTINCT contract_key, dataset, max(partition_field) OVER (PARTITION BY contract_key) AS partition_field,
+WITH f AS (SELECT DISTINCT contract_key, dataset, first_value(partition_field IGNORE NULLS) OVER (PARTITION BY contract_key ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS partition_field,
                   cluster_fields, position, name, type, mode FROM contract_fields),
 n AS (SELECT contract_key, max(position) AS n FROM f GROUP BY 1),
 cols AS (

@@ -18,7 +18,7 @@ from strata.functions.text import method_key
 from strata.operators.audit import ingest_timestamp, processed_timestamp
 from strata.operators import contract as contract_ops
 from strata.operators.contract import apply_contract
-from strata.plans import compaction, current, customers, models, publish, quality, refine, sales
+from strata.plans import compaction, current, customers, gold, models, publish, quality, refine, sales
 from strata.plans.ingest import read_bronze, write_bronze
 from strata.plans.context import contracts, silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
@@ -62,6 +62,15 @@ def sales_with_customer_asof_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def gold_star_schema_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the gold tables and return the facts with the ids that their keys stand for."""
+    folder = scratch_dir(spark, "gold")
+    sales = _write_read(spark, current.current_sales(spark, root), "current_sales")
+    history = _write_read(spark, current.customer_history_frame(spark, root), "customer_history")
+    gold.write_gold(spark, sales, history, folder)
+    return gold.read_facts(spark, folder)
+
+
 def silver_change_feed_job(spark: SparkSession, root: str, t0: datetime = T0, t1: datetime = T1) -> DataFrame:
     contract = silver_contract(spark, root, "vendas")
     return current.change_feed(

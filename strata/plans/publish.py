@@ -2,7 +2,8 @@
 
 Each contract becomes ``<dataset>.<table>`` in the session catalog: typed
 columns in contract order followed by the layer's audit columns, partitioned by
-the day of ``partition_field``, with the cluster order, a comment and the
+the day of ``partition_field`` (for a TIMESTAMP field, a column of its own that
+holds the UTC day), with the cluster order, a comment and the
 ``env``/``layer`` labels as table properties. REQUIRED columns carry the column
 comment ``REQUIRED`` (Parquet tables do not enforce NOT NULL, so loads are guarded
 by ``required_guard`` instead).
@@ -14,7 +15,8 @@ filter on a cluster key can skip row groups by their min/max statistics.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,20 +55,50 @@ def ensure_namespace(spark: SparkSession, dataset: str, env: str = "dev") -> Non
     )
 
 
+def day_column(data_type: T.DataType, field: str) -> str:
+    """The column that day partitions go by: a DATE field itself, or the day of a TIMESTAMP field."""
+    return f"{field}_day" if isinstance(data_type, T.TimestampType) else field
+
+
+def with_day(df: DataFrame, field: str) -> tuple[DataFrame, str]:
+    """``df`` with the column that its day partitions go by, and that column's name."""
+    day = day_column(df.schema[field].dataType, field)
+    if day == field:
+        return df, day
+    days = F.floor(F.unix_seconds(q(field)) / 86400).cast("int")
+    return df.withColumn(day, F.date_from_unix_date(days)), day
+
+
+def partition_column(contract: Contract) -> str | None:
+    """The partition column of a contract's table, if it has one."""
+    field = contract.partition_field
+    return day_column(contract.column(field).data_type, field) if field else None
+
+
+def _table_columns(contract: Contract) -> dict[str, T.DataType]:
+    """Every column of a contract's table, in order."""
+    columns = {c.name: c.data_type for c in contract.columns} | dict(AUDIT_COLUMNS.get(contract.dataset, ()))
+    day = partition_column(contract)
+    return columns if day is None or day in columns else columns | {day: T.DateType()}
+
+
+def _labels(contract: Contract, env: str) -> str:
+    props = {"env": env, "layer": contract.dataset, "cluster_fields": ",".join(contract.cluster_fields)}
+    return "(" + ", ".join(f"{_sql_str(k)}={_sql_str(v)}" for k, v in props.items()) + ")"
+
+
 def table_ddl(contract: Contract, env: str = "dev") -> str:
     """CREATE TABLE statement for a contract: typed columns, audit columns, partitioning, comment, labels."""
-    cols = []
-    for c in contract.columns:
-        comment = f" COMMENT {_sql_str(REQUIRED_COMMENT)}" if c.required else ""
-        cols.append(f"`{c.name}` {c.data_type.simpleString()}{comment}")
-    for name, dtype in AUDIT_COLUMNS.get(contract.dataset, ()):
-        cols.append(f"`{name}` {dtype.simpleString()}")
+    required = set(contract.required_columns)
+    cols = [
+        f"`{name}` {dtype.simpleString()}" + (f" COMMENT {_sql_str(REQUIRED_COMMENT)}" if name in required else "")
+        for name, dtype in _table_columns(contract).items()
+    ]
     parts = [f"CREATE TABLE IF NOT EXISTS {contract.qualified_table} ({', '.join(cols)}) USING parquet"]
     if contract.partition_field:
-        parts.append(f"PARTITIONED BY (`{contract.partition_field}`)")
+        parts.append(f"PARTITIONED BY (`{partition_column(contract)}`)")
     parts.append(f"COMMENT {_sql_str(contract.comment)}")
-    props = {"env": env, "layer": contract.dataset, "cluster_fields": ",".join(contract.cluster_fields)}
-    parts.append("TBLPROPERTIES (" + ", ".join(f"{_sql_str(k)}={_sql_str(v)}" for k, v in props.items()) + ")")
+    parts.append(f"TBLPROPERTIES {_labels(contract, env)}")
     return " ".join(parts)
 
 
@@ -88,9 +120,7 @@ def contract_tables(spark: SparkSession, contracts: ContractSet, env: str = "dev
     rows = []
     for contract in contracts:
         create_contract_table(spark, contract, env)
-        order = {n: i + 1 for i, n in enumerate(contract.column_names)}
-        for j, (name, _) in enumerate(AUDIT_COLUMNS.get(contract.dataset, ())):
-            order[name] = len(contract.columns) + j + 1
+        order = {name: i for i, name in enumerate(_table_columns(contract), 1)}
         # Table metadata from the catalog: a handful of rows per table.
         for col in spark.catalog.listColumns(f"`{contract.dataset}`.`{contract.table}`"):
             cluster = contract.cluster_fields.index(col.name) + 1 if col.name in contract.cluster_fields else None
@@ -122,7 +152,8 @@ def clustered(df: DataFrame, day: str | None, cluster_fields: Sequence[str], by_
 def write_day_partitioned(
     df: DataFrame, path: str, day: str, cluster_fields: Sequence[str] = (), by_range: bool = False
 ) -> None:
-    """Replace ``path`` with one folder per day of ``day`` (all earlier days removed)."""
+    """Replace ``path`` with one folder per day of the field ``day`` (all earlier days removed)."""
+    df, day = with_day(df, day)
     (
         clustered(df, day, cluster_fields, by_range)
         .write.mode("overwrite").option("partitionOverwriteMode", "static")
@@ -132,6 +163,7 @@ def write_day_partitioned(
 
 def replace_days(df: DataFrame, path: str, day: str, cluster_fields: Sequence[str] = ()) -> None:
     """Overwrite only the day folders present in ``df``; other days keep their files."""
+    df, day = with_day(df, day)
     (
         clustered(df, day, cluster_fields, by_range=True)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -147,21 +179,53 @@ def publish_replace(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
     return spark.table(table)
 
 
+@contextmanager
+def whole_table_overwrites(spark: SparkSession) -> Iterator[None]:
+    """Within it, an overwrite replaces every partition of its table, whatever the session's mode."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "static")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _rebuild_contract_table(spark: SparkSession, laid_out: DataFrame, contract: Contract, env: str) -> None:
+    """Replace a table whose columns are no longer those of its contract, rows and definition."""
+    required = set(contract.required_columns)
+    commented = laid_out.select(*[
+        q(c).alias(c, metadata={"comment": REQUIRED_COMMENT} if c in required else {}) for c in laid_out.columns
+    ])
+    writer = commented.write.mode("overwrite").format("parquet")
+    if contract.partition_field:
+        writer = writer.partitionBy(partition_column(contract))
+    writer.saveAsTable(contract.qualified_table)
+    spark.sql(f"ALTER TABLE {contract.qualified_table} SET TBLPROPERTIES {_labels(contract, env)}")
+    spark.sql(f"COMMENT ON TABLE {contract.qualified_table} IS {_sql_str(contract.comment)}")
+
+
 def publish_into_contract_table(spark: SparkSession, df: DataFrame, contract: Contract, env: str = "dev") -> DataFrame:
     """Load rows into the contract-declared table, replacing every partition.
 
     Columns are matched by name and put in table order (the partition column is
-    stored last); the table keeps its partitioning, properties and comment.
+    stored last); the table keeps its partitioning, properties and comment. A table
+    made under an earlier contract with other columns is rebuilt.
     """
     name = create_contract_table(spark, contract, env)
-    table_cols = [f.name for f in spark.table(name).schema.fields]
-    laid_out = clustered(df.select(*[q(c) for c in table_cols]), contract.partition_field, contract.cluster_fields, by_range=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-    try:
-        laid_out.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    day = None
+    if contract.partition_field:
+        df, day = with_day(df, contract.partition_field)
+    declared = {f.name: f.dataType for f in spark.table(name).schema.fields}
+    same = declared == _table_columns(contract)
+    laid_out = clustered(
+        df.select(*[q(c) for c in (declared if same else _table_columns(contract))]), day, contract.cluster_fields, by_range=True
+    )
+    if same:
+        with whole_table_overwrites(spark):
+            laid_out.write.insertInto(name, overwrite=True)
+    else:
+        _rebuild_contract_table(spark, laid_out, contract, env)
     spark.catalog.refreshTable(name)
     return spark.table(name).select(*contract.column_names, *[n for n, _ in AUDIT_COLUMNS.get(contract.dataset, ())])
 

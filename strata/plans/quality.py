@@ -192,15 +192,21 @@ def freshness(bronze: DataFrame, silver: DataFrame, entity: str, business_date:
     return out.withColumn("lag_days", F.datediff(utc_date("last_landed_at"), F.col("last_business_date")))
 
 
+def line_digest(columns: list[str]) -> Column:
+    """A 128-bit digest of a row's texts; lengths keep apart rows whose texts only join alike."""
+    parts = [F.coalesce(F.concat(F.length(q(c)).cast("string"), F.lit(":"), q(c)), F.lit("n")) for c in columns]
+    return F.md5(F.concat(*parts))
+
+
 def quality_scorecard(bronze: DataFrame, contract: Contract, entity: str, raw_columns: list[str]) -> DataFrame:
     """Per UTC landing date: files, bronze rows, rows silver rejects and repeated lines within a file."""
     typed_ok = required_present_raw(contract)
     tagged = bronze.select(
         "_source_file", utc_date("_landed_at").alias("landing_date"), typed_ok.alias("_ok"),
-        *[q(c) for c in raw_columns],
+        line_digest(raw_columns).alias("_line"),
     )
     # Repeats: rows beyond the first copy of an identical line within one file.
-    copies = tagged.groupBy("_source_file", "landing_date", *raw_columns).agg(
+    copies = tagged.groupBy("_source_file", "landing_date", "_line").agg(
         F.count(F.lit(1)).alias("_n"), F.count_if(~F.col("_ok")).alias("_rej")
     )
     return copies.groupBy("landing_date").agg(
