@@ -18,7 +18,7 @@ from strata.functions.text import method_key
 from strata.operators.audit import ingest_timestamp, processed_timestamp
 from strata.operators import contract as contract_ops
 from strata.operators.contract import apply_contract
-from strata.plans import compaction, current, customers, gold, models, publish, quality, refine, sales
+from strata.plans import compaction, current, customers, gold, models, publish, quality, recommend, refine, sales
 from strata.plans.ingest import read_bronze, write_bronze
 from strata.plans.context import contracts, silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
@@ -463,6 +463,11 @@ def customer_segments_kmeans_job(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segments(current.current_sales(spark, root), current.current_customers(spark, root))
 
 
+def product_recommendations_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ten products for every current customer that they have not bought yet."""
+    return recommend.recommend_products(current.current_sales(spark, root), current.current_customers(spark, root))
+
+
 # Single operators over the landed sales ----------------------------------------------
 #
 # Each runs one step of the bronze/silver build on its own and returns rows

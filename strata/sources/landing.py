@@ -142,15 +142,17 @@ def read_csv_folder(
 
 
 def read_csv_files(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None, options: dict | None = None
+    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None, options: dict | None = None,
+    landed_column: str | None = None,
 ) -> DataFrame:
-    """Like ``read_csv_folder`` for an explicit list of file URIs."""
+    """Like ``read_csv_folder`` for an explicit list of file URIs; ``landed_column`` adds each file's modification time."""
     listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    return read_csv_with_headers(spark, headers_of(listing), columns, options)
+    return read_csv_with_headers(spark, headers_of(listing), columns, options, landed_column)
 
 
 def read_csv_with_headers(
-    spark: SparkSession, headers: DataFrame, columns: Sequence[str] | None = None, options: dict | None = None
+    spark: SparkSession, headers: DataFrame, columns: Sequence[str] | None = None, options: dict | None = None,
+    landed_column: str | None = None,
 ) -> DataFrame:
     """Group files by header line and read each group with a schema taken from its header."""
     groups: dict[tuple[str, ...], list[str]] = {}
@@ -168,6 +170,7 @@ def read_csv_with_headers(
                 if n not in wanted:
                     wanted.append(n)
 
+    landed = [landed_column] if landed_column else []
     parts = []
     for names, paths in sorted(groups.items()):
         schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
@@ -182,12 +185,14 @@ def read_csv_with_headers(
                     for n in wanted
                 ],
                 F.col("_source_file"),
+                *[F.col("_metadata.file_modification_time").alias(name) for name in landed],
             )
         )
     if not parts:
         schema = T.StructType(
             [T.StructField(n, T.StringType(), True) for n in wanted]
             + [T.StructField("_source_file", T.StringType(), True)]
+            + [T.StructField(name, T.TimestampType(), True) for name in landed]
         )
         return spark.createDataFrame([], schema)
     out = parts[0]

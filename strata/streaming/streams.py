@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,26 @@ from strata.sources.landing import READ_GLOB, read_csv_files
 FILE_MEMORY = "36500d"
 
 
-def _run(writer, available_now: bool = True):
+def run_stream(writer, available_now: bool = True):
     query = (writer.trigger(availableNow=True) if available_now else writer).start()
     query.awaitTermination()
     return query
 
 
+def new_raw_files(spark: SparkSession, raw_folder: str, max_files_per_trigger: int) -> DataFrame:
+    """A stream of the CSV files of a raw folder (path, modificationTime); their contents are not read."""
+    files = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    files = files.option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", FILE_MEMORY)
+    return files.load(f"{raw_folder.rstrip('/')}/{READ_GLOB}").select("path", "modificationTime")
+
+
+def write_batch_rows(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Store a micro-batch's rows under ``_batch=<id>``, replaced if the batch is replayed; the stored rows."""
+    tagged = rows.withColumn("_batch", F.lit(batch_id))
+    tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(folder)
+    return rows.sparkSession.read.schema(tagged.schema).parquet(folder).where(F.col("_batch") == batch_id).drop("_batch")
+
+
 def _parquet_files(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.option("maxFileAge", FILE_MEMORY).parquet(folder)
@@ -49,28 +63,16 @@ def raw_files_to_bronze(
     each micro-batch reads its files with the header-aware CSV reader and writes
     them to the partition ``_batch=<id>``, replaced if the batch is replayed.
     """
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("maxFileAge", FILE_MEMORY)
-        .load(f"{raw_folder.rstrip('/')}/{READ_GLOB}")
-        .select("path")
-    )
+    files = new_raw_files(spark, raw_folder, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The file names of one micro-batch (a bounded listing).
         paths = [r["path"] for r in batch.collect()]
         if not paths:
             return
-        rows = ingest_timestamp(read_csv_files(batch.sparkSession, paths, columns))
-        (
-            rows.withColumn("_batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch").parquet(bronze_folder)
-        )
+        write_batch_rows(ingest_timestamp(read_csv_files(batch.sparkSession, paths, columns)), bronze_folder, batch_id)
 
-    return _run(files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return run_stream(files.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 def read_streamed_bronze(spark: SparkSession, bronze_folder: str) -> DataFrame:
@@ -92,7 +94,7 @@ def bronze_to_silver_stream(
     """Apply the silver contract to bronze files as they arrive; append via the file sink."""
     source = _parquet_files(spark, bronze_folder, schema, max_files_per_trigger)
     silver = apply_contract(source, contract)  # dw_processed_at: the micro-batch time
-    return _run(silver.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", silver_folder))
+    return run_stream(silver.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", silver_folder))
 
 
 def silver_lineage_stream(
@@ -105,14 +107,8 @@ def silver_lineage_stream(
 
 # Dedup: first-landed version per id ------------------------------------------------------------
 
-def dedup_first_landed(
-    stream: DataFrame,
-    contract: Contract,
-    out_path: str,
-    checkpoint: str,
-    keep_days: int = 180,
-):
-    """Emit each sale id once: its earliest-landed version (ties: smaller path, then smaller values).
+def first_landed_writer(contract: Contract, out_path: str, keep_days: int = 180) -> Callable[[DataFrame, int], None]:
+    """A micro-batch writer that emits each sale id once: its earliest-landed version (ties: smaller path, then smaller values).
 
     Files arrive in landing order, so an id's first version is in the first
     micro-batch that holds the id. Each batch picks, per id, its smallest row by
@@ -138,13 +134,15 @@ def dedup_first_landed(
         except AnalysisException as error:
             if not is_absent(error):
                 raise
-        (
-            first.withColumn("_batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch").parquet(out_path)
-        )
+        write_batch_rows(first, out_path, batch_id)
 
-    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return write_batch
+
+
+def dedup_first_landed(stream: DataFrame, contract: Contract, out_path: str, checkpoint: str, keep_days: int = 180):
+    """Emit each sale id of a stream once, by ``first_landed_writer``."""
+    writer = first_landed_writer(contract, out_path, keep_days)
+    return run_stream(stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))
 
 
 def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
@@ -170,7 +168,7 @@ def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, key: str,
         merge_batch(batch.sparkSession, table_root, reduced, key, list(order), cutoff,
                     keep_min=["first_seen_at"] if extra_min else [])
 
-    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return run_stream(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 # Daily totals with a watermark --------------------------------------------------------------
@@ -198,13 +196,9 @@ def daily_revenue_stream(silver: DataFrame, lateness: str = "365 days") -> DataF
 def write_updates(totals: DataFrame, path: str, checkpoint: str):
     """Store each micro-batch's updated totals under ``_batch=<id>`` (replays overwrite)."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("_batch", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch").parquet(path)
-        )
+        write_batch_rows(batch, path, batch_id)
 
-    return _run(totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
+    return run_stream(totals.writeStream.outputMode("update").foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 
 
 def latest_totals(spark: SparkSession, path: str) -> DataFrame:
