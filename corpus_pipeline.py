@@ -1,4 +1,10 @@
-"""A training corpus from raw documents, in stages that each read what the one before kept."""
+"""A training corpus from raw documents, in stages that each read what the one before kept.
+
+Stages that filter return their input's columns, whatever those are called. Null and
+empty texts are judged as empty documents, and repeated rows of a document share its
+fate. Rows without an id share one verdict of the quality rules, and leave with the near
+duplicates, as nothing tells them apart.
+"""
 
 from __future__ import annotations
 
@@ -12,14 +18,13 @@ from strata.workspace import scratch_dir
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = queries.score_documents(docs, queries.table(spark, sf_dir, "labels"))
-    return scored.where(F.col("score") >= THRESHOLD).select(docs.columns)
+    return docs.where(queries.quality_of(docs, queries.table(spark, sf_dir, "labels")) >= THRESHOLD)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the base rule or their group's limits."""
     kept = quality_rules.judge_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

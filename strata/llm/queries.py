@@ -80,16 +80,16 @@ def store_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` with a quality ``score``, learned from the labels of four fifths of the documents."""
+def quality_of(docs: DataFrame, labels: DataFrame) -> Column:
+    """The quality score of the rows of ``docs``, learned from the labels of four fifths of the documents."""
     model = quality_model.fit_quality(docs, labels.where(fold(5) != 0))
-    return docs.withColumn("score", quality_model.quality_score(F.col("text"), model))
+    return quality_model.quality_score(F.col("text"), model)
 
 
 def score_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score and verdict of every document."""
-    scored = score_documents(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels"))
-    return scored.select(
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return docs.withColumn("score", quality_of(docs, table(spark, folder, "labels"))).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score",
         (F.col("score") >= quality_model.THRESHOLD).cast("int").alias("predicted"),
     )
