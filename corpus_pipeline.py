@@ -1,9 +1,8 @@
 """A training corpus from raw documents, in stages that each read what the one before kept.
 
 Stages that filter return their input's columns, whatever those are called. Null and
-empty texts are judged as empty documents, and repeated rows of a document share its
-fate. Rows without an id share one verdict of the quality rules, and leave with the near
-duplicates, as nothing tells them apart.
+empty texts are judged as empty documents. Every row is judged by itself, also where ids
+are missing or repeated: of exact copies one stays, whatever their ids.
 """
 
 from __future__ import annotations
@@ -16,6 +15,15 @@ from strata.llm.quality_model import THRESHOLD
 from strata.workspace import scratch_dir
 
 
+def with_row_key(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key for each row, and that column's name. Written once, so that every read sees the same keys."""
+    taken = {name.lower() for name in docs.columns}
+    key = next(name for name in map("row_key_{}".format, range(len(taken) + 1)) if name not in taken)
+    path = scratch_dir(spark, "keyed-rows")
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path), key
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     return docs.where(queries.quality_of(docs, queries.table(spark, sf_dir, "labels")) >= THRESHOLD)
@@ -23,21 +31,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break the base rule or their group's limits."""
-    kept = quality_rules.judge_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    rows, key = with_row_key(spark, docs)
+    kept = quality_rules.judge_documents(rows, id_column=key).where("kept").select(key)
+    return rows.join(kept, key, "left_semi").drop(key)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near duplicates, keep one row: that with the smallest id, or any if none has an id."""
+    rows, key = with_row_key(spark, docs)
+    groups = simhash.near_duplicates(rows, id_column=key, shingle=3, distance=2).select(key, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)
+    first = rows.select("doc_id", key).join(groups, key).groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select(f"first.{key}"), key, "left_semi").drop(key)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item."""
     items = queries.benchmark_items(queries.table(spark, sf_dir, "benchmark"))
-    return docs.join(decontaminate.find_contaminated(docs, items), "doc_id", "left_anti")
+    rows, key = with_row_key(spark, docs)
+    return rows.join(decontaminate.find_contaminated(rows, items, id_column=key), key, "left_anti").drop(key)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,11 +66,22 @@ def test_what_each_filter_drops(spark, docs, folder):
     ruled = _ids(corpus_pipeline.keep_by_rules(spark, docs, folder))
     assert {4, 5, 6}.isdisjoint(ruled) and ruled.count(1) == 2 and {2, 3, None} <= set(ruled)
     single = _ids(corpus_pipeline.keep_one_of_each_group(spark, docs, folder))
-    assert single.count(1) == 2 and 2 not in single and 3 in single and len({4, 5, 6} & set(single)) == 1 and None not in single
+    assert single.count(1) == 1 and 2 not in single and 3 in single and len({4, 5, 6} & set(single)) == 1
     clean = _ids(corpus_pipeline.drop_contaminated(spark, docs, folder))
     assert len(clean) == docs.count() - 1 and 7 not in clean
 
 
+def test_rows_with_missing_or_shared_ids_are_judged_one_by_one(spark, folder):
+    leaked = f"{OTHER} {ITEM} {CLEAN}"
+    texts = [(None, CLEAN), (None, CLEAN), (None, SHOUTED), (None, leaked), (1, OTHER), (1, OTHER), (1, SHOUTED), (1, leaked)]
+    docs = spark.createDataFrame([(i, text, "en", "web") for i, text in texts], "doc_id long, text string, lang string, source string")
+    left = lambda stage: sorted(((row.doc_id or 0, row.text) for row in stage(spark, docs, folder).collect()))
+    ids = [(i or 0, text) for i, text in texts]
+    assert left(corpus_pipeline.keep_by_rules) == sorted(row for row in ids if row[1] != SHOUTED)
+    assert left(corpus_pipeline.keep_one_of_each_group) == sorted([(0, CLEAN), (1, OTHER), (1, SHOUTED), (1, leaked)])
+    assert left(corpus_pipeline.drop_contaminated) == sorted(row for row in ids if row[1] != leaked)
+
+
 def test_encoding_takes_every_row(spark, docs, folder):
     encoded = corpus_pipeline.encode(spark, docs, folder)
     assert encoded.count() == docs.count()
