@@ -1,10 +1,11 @@
 """Quality rules whose cut-offs follow each language and source.
 
-Every text is measured once: symbols, repeated lines and repeated word runs. The
-measures go into quantile sketches per language and source, which merge into
-sketches per language and over all; a text is rejected if a measure lies far above
-the upper quartile of its own group. Small groups are judged by their language, and
-small languages by all texts. All of it is column expressions.
+Every text is measured once: symbols, repeated lines, repeated word runs and the mean
+length of words. The measures go into quantile sketches per language and source, which
+merge into sketches per language and over all; a text is rejected if a measure lies far
+above what is usual in its own group, in its language or in all texts. What is usual
+there is also taken from the middle one of the groups' limits, which one large group of
+bad texts can't move. All of it is column expressions.
 
 Null texts have no word and fail the base rule. Null languages and sources are groups
 like any other. Rows are judged one by one, so repeated rows get equal verdicts.
@@ -22,8 +23,13 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
 
-# Share measures, and the distance above the upper quartile that is always allowed.
-MEASURES = {"symbol_share": 0.10, "dup_line_share": 0.30, "repeat_share": 0.20}
+# Of each measure: the ranks of a usual and a high value, and the distance above the high one that is always allowed.
+MEASURES = {
+    "symbol_share": (0.25, 0.75, 0.10), "dup_line_share": (0.25, 0.75, 0.30), "repeat_share": (0.50, 0.90, 0.20),
+    "word_length": (0.25, 0.75, 1.0),
+}
+# Languages differ in these by nature, so that other languages set no limit.
+OF_LANGUAGE = {"word_length"}
 
 
 def repeated_words(words: Column) -> Column:
@@ -91,15 +97,17 @@ def _with_shares(measured: DataFrame) -> DataFrame:
         "symbol_share": share("n_symbols", "n_words"),
         "dup_line_share": share("n_dup_lines", "n_lines"),
         "repeat_share": share("n_repeat_words", "n_words"),
+        "word_length": share("word_chars", "n_words"),
     })
 
 
 def group_limits(measured: DataFrame, spread: float = 3.0, least_rows: int = 200) -> DataFrame:
-    """Per ``lang`` and ``source``, the largest accepted value of each share measure.
+    """Per ``lang`` and ``source``, the largest accepted value of each measure (null: any).
 
-    The limit is the upper quartile plus ``spread`` interquartile ranges and the
-    measure's allowance. A group of under ``least_rows`` rows takes its language's
-    limits, and a small language takes those of all rows.
+    A set of rows puts the limit at its high value plus ``spread`` times the distance from
+    the usual value and the measure's allowance. The lowest of these holds: the limits of the
+    group, of its language and of all rows, and the middle limits of the language's groups
+    and of all groups. Groups and languages of under ``least_rows`` rows set none.
     """
     names = list(MEASURES)
     own = measured.groupBy("lang", "source").agg(
@@ -109,18 +117,29 @@ def group_limits(measured: DataFrame, spread: float = 3.0, least_rows: int = 200
     def merged(*by: str) -> DataFrame:
         return own.groupBy(*by).agg(F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(name).alias(name) for name in names])
 
-    def limit(sketch: Column, allowance: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in (0.25, 0.75))
+    def limit(name: str) -> Column:
+        usual, high, allowance = MEASURES[name]
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (usual, high))
         return high + spread * (high - low) + allowance
 
-    everything, languages = merged().alias("a"), merged("lang").alias("l")
-    levels = own.alias("o").join(languages, F.col("o.lang").eqNullSafe(F.col("l.lang"))).join(F.broadcast(everything))
-    chosen = lambda name: (
-        F.when(F.col("o.rows") >= least_rows, F.col(f"o.{name}"))
-        .when(F.col("l.rows") >= least_rows, F.col(f"l.{name}")).otherwise(F.col(f"a.{name}"))
+    def limits(sketches: DataFrame, *by: str, least: int = least_rows) -> DataFrame:
+        return sketches.select(*by, *[F.when(F.col("rows") >= least, limit(name)).alias(name) for name in names])
+
+    groups = limits(own, "lang", "source")
+    middle = [F.percentile_approx(name, 0.5).alias(f"middle_{name}") for name in names]
+    languages = limits(merged("lang"), "lang").alias("l")
+    of_groups = groups.groupBy("lang").agg(*middle).alias("m")
+    everything = limits(merged(), least=0).join(groups.agg(*middle)).alias("a")
+    levels = (
+        groups.alias("o").join(languages, F.col("o.lang").eqNullSafe(F.col("l.lang")))
+        .join(of_groups, F.col("o.lang").eqNullSafe(F.col("m.lang"))).join(F.broadcast(everything))
     )
-    picked = levels.select("o.lang", "o.source", *[chosen(name).alias(name) for name in names])
-    return picked.select("lang", "source", *[limit(F.col(name), MEASURES[name]).alias(f"most_{name}") for name in names])
+
+    def lowest(name: str) -> Column:
+        found = [f"o.{name}", f"l.{name}", f"m.middle_{name}"]
+        return F.least(*found, *([] if name in OF_LANGUAGE else [f"a.{name}", f"a.middle_{name}"]))
+
+    return levels.select("o.lang", "o.source", *[lowest(name).alias(f"most_{name}") for name in names])
 
 
 def judge_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -129,12 +148,12 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     path = scratch_dir(spark, "measures")
     measure_documents(docs, keep=(id_column, "lang", "source")).write.parquet(path)
     measured = _with_shares(spark.read.parquet(path))
-    limits = group_limits(measured).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
-    same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    limits = group_limits(measured.where(~base_failed)).withColumnsRenamed({"lang": "of_lang", "source": "of_source"})
+    same_group = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     within = F.lit(True)
     for name in MEASURES:
-        within &= F.col(name) <= F.col(f"most_{name}")
+        within &= F.coalesce(F.col(name) <= F.col(f"most_{name}"), F.lit(True))
     return measured.join(limits, same_group, "left").select(
         id_column, "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & within).alias("kept"),

@@ -83,6 +83,19 @@ def test_rules_keep_labelled_good_documents_and_drop_symbol_noise(spark):
     assert rates[1].kept > 0.99 and rates[0].kept < 0.7
 
 
+def test_a_large_bad_source_does_not_raise_its_own_limits(spark):
+    # Made-up texts: distinct words, in bad ones with a symbol after every second word or all words run together.
+    plain = lambda i: [f"w{i}x{k}" for k in range(60)]
+    noisy = lambda i: " # ".join(" ".join(plain(i)[k:k + 2]) for k in range(0, 60, 2))
+    long = lambda i: " ".join(word * 3 for word in plain(i))
+    rows = [("en", f"s{i % 3}", " ".join(plain(i)), True) for i in range(1000, 1660)]
+    rows += [("en", "hot", noisy(i) if i % 3 else " ".join(plain(i)), i % 3 == 0) for i in range(2000, 4000)]
+    rows += [("en", "s0", long(i), False) for i in range(4000, 4010)] + [("xx", "s0", long(i), True) for i in range(5000, 5300)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, lang string, source string, text string, good boolean")
+    kept = {row.doc_id for row in quality_rules.judge_documents(table).where("kept").collect()}
+    assert kept == {i for i, row in enumerate(rows) if row[3]}
+
+
 def test_longest_rule_wins_and_hosts_answer_for_the_rest(spark):
     rules = [UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"), UrlRule("block", "bad.net/x")]
     pages = {
