@@ -106,14 +106,8 @@ def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """Test items with their last sentence as the answer and the rest as the question."""
-    parts = r"(?s)^(.*[.?!])\s+(\S.*)$"
-    question = F.regexp_extract("text", parts, 1)
-    whole = question == ""
-    return benchmark.select(
-        "item_id", F.when(whole, F.col("text")).otherwise(question).alias("question"),
-        F.when(~whole, F.regexp_extract("text", parts, 2)).alias("answer"),
-    )
+    """Test items to be verified by their whole text: the table doesn't say which part is an answer."""
+    return benchmark.select("item_id", F.col("text").alias("question"), F.lit(None).cast("string").alias("answer"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -69,6 +69,14 @@ def test_documents_that_hold_an_item_are_found(spark):
     assert found == expected
 
 
+def test_items_copied_without_their_last_sentence_are_found(spark):
+    # The item is made up for the test.
+    copied = "A ferry leaves Brume every forty minutes and needs a quarter of an hour to cross. How many ferries keep the line going?"
+    items = queries.benchmark_items(spark.createDataFrame([(1, f"{copied} Exactly one.")], "item_id bigint, text string"))
+    docs = documents(spark, [f"Seen today: {copied} Nobody knew.", "A ferry leaves every morning. How many people cross?"])
+    assert [row.doc_id for row in decontaminate.find_contaminated(docs, items).collect()] == [0]
+
+
 def test_odd_texts_and_items(spark):
     # The question and its answer are made up for the test.
     items = spark.createDataFrame(
