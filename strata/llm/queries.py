@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, decontaminate, language, licenses, quality_model, quality_rules, simhash, token_store
+from strata.llm import (
+    bpe, decontaminate, filter_audit, language, licenses, manifest, quality_model, quality_rules, simhash, token_store,
+)
+from strata.llm.native import lower_ascii
 from strata.llm.url_reputation import UrlRule, judge_pages
 from strata.workspace import scratch_dir
 
@@ -113,3 +116,28 @@ def benchmark_items(benchmark: DataFrame) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that repeats a benchmark item, with the item, the place and the overlaps."""
     return decontaminate.find_contaminated(table(spark, folder, "documents"), benchmark_items(table(spark, folder, "benchmark")))
+
+
+def audit_corpus_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from every source, at every step of all their orders."""
+    counts = filter_audit.failure_counts(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    return filter_audit.audit_orders(counts)
+
+
+def verify_corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Prove every document against the manifest of all; of a third of them the text was changed afterwards."""
+    docs = table(spark, folder, "documents")
+    leaf = lambda text: manifest.row_digest([F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text])
+    changed = F.when(fold(3) == 0, leaf(lower_ascii(F.col("text"))))
+    path = scratch_dir(spark, "manifest")
+    # Written first, so that the texts are read once.
+    docs.select("doc_id", manifest.part_key(F.col("lang")).alias("part"), leaf(F.col("text")).alias("digest"),
+                changed.alias("changed")).write.parquet(f"{path}/rows")
+    manifest.write_manifest(spark.read.parquet(f"{path}/rows"), path, ["doc_id"])
+    proven = manifest.prove(spark, path).withColumn(
+        "folded_root", manifest.fold(F.coalesce("changed", "digest"), F.col("path"))
+    )
+    return proven.select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
