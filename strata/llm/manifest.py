@@ -97,11 +97,11 @@ def _aside(children: Column, digit: Column) -> Column:
     )
 
 
-def _descend(spark: SparkSession, path: str, starts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _descend(spark: SparkSession, path: str, starts: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Blocks of neighbouring leaves (``part``, ``block``) with their ``children`` and the ``path`` put aside above them.
 
     ``starts`` holds the parts' digests with ``height`` and ``path``, ``wanted`` the ``part`` and ``rank`` of
-    the leaves asked for. A part with a single leaf has no children.
+    the leaves asked for (all if not given). A part with a single leaf has no children.
     """
     records = spark.read.parquet(f"{path}/records")
     tallest = records.agg(F.max("height")).first()[0] or 1
@@ -114,12 +114,14 @@ def _descend(spark: SparkSession, path: str, starts: DataFrame, wanted: DataFram
             blocks = opened.select("part", F.col("rank").alias("block"), "children", "path")
             single = at.where("height = 0").select("part", F.col("rank").alias("block"), F.lit(None).cast("array<string>").alias("children"), "path")
             return blocks.unionByName(single)
-        asked = wanted.select("part", F.shiftright("rank", DIGIT_BITS * (height - 1)).alias("rank")).distinct()
         below = opened.select("part", F.col("rank").alias("above"), "path", "children", F.posexplode("children").alias("digit", "digest"))
         followed = below.select(
             "part", (F.col("above") * FAN + F.col("digit")).alias("rank"), F.lit(height - 1).alias("height"), "digest",
             F.concat("path", F.array(_aside(F.col("children"), F.col("digit")))).alias("path"),
-        ).join(asked, ["part", "rank"], "left_semi")
+        )
+        if wanted is not None:
+            asked = wanted.select("part", F.shiftright("rank", DIGIT_BITS * (height - 1)).alias("rank")).distinct()
+            followed = followed.join(asked, ["part", "rank"], "left_semi")
         frontier = followed.unionByName(at.where(F.col("height") == height - 1))
 
 
@@ -142,13 +144,13 @@ def prove(spark: SparkSession, path: str, wanted: DataFrame | None = None) -> Da
     root = top.select("part", F.col("digest").alias("root"))
     parts = spark.read.parquet(f"{path}/parts/leaves")
     tops = _tops(spark, path).select(F.col("part").alias("name"), "height")
-    starts = _with_path(parts, _descend(spark, f"{path}/parts", top, parts)).join(root, "part").join(tops, "name").select(
+    starts = _with_path(parts, _descend(spark, f"{path}/parts", top)).join(root, "part").join(tops, "name").select(
         F.col("name").alias("part"), "height", "digest", "path", "root"
     )
     leaves = spark.read.parquet(f"{path}/leaves")
     if wanted is not None:
         leaves = leaves.join(wanted.select("part", "rank").distinct(), ["part", "rank"], "left_semi")
-    found = _with_path(leaves, _descend(spark, path, starts, leaves))
+    found = _with_path(leaves, _descend(spark, path, starts, None if wanted is None else leaves))
     roots = starts.select("part", F.col("digest").alias("subroot"), "root")
     return found.join(roots, "part").withColumn("path", F.reverse("path"))
 

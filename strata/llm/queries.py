@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import (
-    bpe, decontaminate, filter_audit, language, licenses, manifest, quality_model, quality_rules, simhash, token_store,
+    bpe, decontaminate, filter_audit, language, licenses, manifest, quality_model, quality_rules, repeats, simhash,
+    token_store,
 )
 from strata.llm.native import lower_ascii
 from strata.llm.url_reputation import UrlRule, judge_pages
@@ -124,6 +125,13 @@ def audit_corpus_filters(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.audit_orders(counts)
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def verify_corpus_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Prove every document against the manifest of all; of a third of them the text was changed afterwards."""
     docs = table(spark, folder, "documents")
