@@ -6,27 +6,26 @@ what Spark's file listing selects for the glob ``<folder>/*.csv`` (case-sensitiv
 not recursive, hidden files skipped), so the scan itself applies the rule and the
 same rule is available as a column expression for listings.
 
-Files may put their columns in any order or leave trailing columns out. Spark's
-CSV reader binds columns by position, so files are grouped by their header line
-and each group is read with a schema built from that header; the groups are then
-unioned by name. Each group is an ordinary file scan (splittable, column-pruned),
-the union needs no shuffle, and only the first line of each file is read to find
-its header.
+Files may put their columns in any order or leave trailing columns out, while Spark's
+CSV reader binds columns by position. So Spark first finds each file's header (its first
+line that is not blank), and then reads all files in one scan by position. Headers that
+place the wanted columns alike need no more; files that deviate from the most common
+layout are listed with their own, and the scan looks its rows' files up there.
 """
 
 from __future__ import annotations
 
 import csv
 import io
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections import Counter
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.audit import source_file_lineage
+from strata.workspace import scratch_dir
 
 READ_GLOB = "*.csv"
 
@@ -57,7 +56,7 @@ def is_read(path: Column) -> Column:
     return skip_reason(path).isNull()
 
 
-def parse_header(line: str | None) -> list[str] | None:
+def parse_header(line: str | None, separator: str = ",") -> list[str] | None:
     """Column names from a CSV header line, as Spark names them.
 
     Empty names become ``_c<i>``; a repeated name gets its position appended.
@@ -67,42 +66,12 @@ def parse_header(line: str | None) -> list[str] | None:
     line = line.rstrip("\r\n")
     if line == "":
         return None
-    names = next(csv.reader(io.StringIO(line)))
+    names = next(csv.reader(io.StringIO(line), delimiter=separator))
     names = [n if n != "" else f"_c{i}" for i, n in enumerate(names)]
     lowered = [n.lower() for n in names]
     return [n if lowered.count(n.lower()) == 1 else f"{n}{i}" for i, n in enumerate(names)]
 
 
-def _arrow_uri(uri: str) -> str:
-    """Spark's path as Arrow wants it: ``file:///x``, ``s3://`` for every S3 scheme, and escaped characters."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        rest = "///" + rest.lstrip("/")
-    elif scheme in ("s3a", "s3n"):
-        scheme = "s3"
-    return f"{scheme}:{quote(rest, safe='/:@')}"
-
-
-def _first_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the first line of each file in the batch (a few KB per file)."""
-    from pyarrow import fs as pafs
-
-    for pdf in batches:
-        headers = []
-        for uri in pdf["path"]:
-            filesystem, path = pafs.FileSystem.from_uri(_arrow_uri(uri))
-            buf = b""
-            with filesystem.open_input_stream(path) as fh:
-                while b"\n" not in buf:
-                    chunk = fh.read(65536)
-                    if not chunk:
-                        break
-                    buf += chunk
-            line = buf.split(b"\n", 1)[0].decode("utf-8").rstrip("\r") if buf else None
-            headers.append(line)
-        yield pd.DataFrame({"path": pdf["path"], "header": headers})
-
-
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files the bronze scan reads in ``folder``: path, size and modification time.
 
@@ -115,14 +84,22 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def file_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per read file: path and its first line, read in parallel by executors."""
-    return headers_of(list_csv_files(spark, folder).select("path"))
+def _paths(source: str | Sequence[str]) -> list[str]:
+    """What Spark is asked to read: a landing folder's deliveries, or the given files."""
+    return [f"{source.rstrip('/')}/{READ_GLOB}"] if isinstance(source, str) else sorted(source)
+
 
+def file_headers(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """The ``header`` of each file of a folder (or of a list of files): its first line that is not blank.
 
-def headers_of(paths: DataFrame) -> DataFrame:
-    """First line of each file in a frame with a ``path`` column."""
-    return paths.select("path").mapInPandas(_first_lines, "path string, header string")
+    ``path`` is the file's URI. Files without such a line are left out.
+    """
+    lines = spark.read.text(_paths(source)).select(
+        F.col("_metadata.file_path").alias("path"), "value", F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    written = lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
+    return written.groupBy("path").agg(F.min_by("value", F.struct("block", "line")).alias("header"))
 
 
 def read_csv_folder(
@@ -135,67 +112,60 @@ def read_csv_folder(
 
     ``columns`` fixes the output columns and their order: a file lacking one gives
     null and names outside the list are dropped. Without it the output has every
-    header name, in first-seen order. Each row carries ``_source_file``, the URI of
+    header name, in the order of the files. Each row carries ``_source_file``, the URI of
     the file it came from. Extra reader options pass through to Spark's CSV reader.
     """
-    return read_csv_with_headers(spark, file_headers(spark, folder), columns, options)
+    return read_csv_files(spark, folder, columns, options)
 
 
 def read_csv_files(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str] | None = None, options: dict | None = None,
-    landed_column: str | None = None,
-) -> DataFrame:
-    """Like ``read_csv_folder`` for an explicit list of file URIs; ``landed_column`` adds each file's modification time."""
-    listing = spark.createDataFrame([(p,) for p in paths], "path string")
-    return read_csv_with_headers(spark, headers_of(listing), columns, options, landed_column)
-
-
-def read_csv_with_headers(
-    spark: SparkSession, headers: DataFrame, columns: Sequence[str] | None = None, options: dict | None = None,
+    spark: SparkSession, source: str | Sequence[str], columns: Sequence[str] | None = None, options: dict | None = None,
     landed_column: str | None = None,
 ) -> DataFrame:
-    """Group files by header line and read each group with a schema taken from its header."""
-    groups: dict[tuple[str, ...], list[str]] = {}
-    # One row per file; a listing, like Spark's own file index, lives on the driver.
-    for row in headers.collect():
-        names = parse_header(row["header"])
-        if names is None:
-            continue
-        groups.setdefault(tuple(names), []).append(row["path"])
-
-    wanted = list(columns) if columns is not None else []
-    if columns is None:
-        for names in groups:
-            for n in names:
-                if n not in wanted:
-                    wanted.append(n)
-
-    landed = [landed_column] if landed_column else []
-    parts = []
-    for names, paths in sorted(groups.items()):
-        schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
-        reader = spark.read.schema(schema).option("header", True).option("inferSchema", False)
-        for k, v in (options or {}).items():
-            reader = reader.option(k, v)
-        df = source_file_lineage(reader.csv(sorted(paths)))
-        parts.append(
-            df.select(
-                *[
-                    (F.col(f"`{n}`") if n in names else F.lit(None).cast("string")).alias(n)
-                    for n in wanted
-                ],
-                F.col("_source_file"),
-                *[F.col("_metadata.file_modification_time").alias(name) for name in landed],
-            )
-        )
-    if not parts:
-        schema = T.StructType(
-            [T.StructField(n, T.StringType(), True) for n in wanted]
-            + [T.StructField("_source_file", T.StringType(), True)]
-            + [T.StructField(name, T.TimestampType(), True) for name in landed]
-        )
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``read_csv_folder`` for a folder or a list of file URIs; ``landed_column`` adds each file's modification time."""
+    headers = file_headers(spark, source)
+    # One row for each distinct header, however many files have it.
+    kinds = headers.groupBy("header").agg(F.count(F.lit(1)).alias("files"), F.min("path").alias("first")).orderBy("first").collect()
+    separator = (options or {}).get("sep", (options or {}).get("delimiter", ","))
+    names = {kind["header"]: parse_header(kind["header"], separator) for kind in kinds}
+    wanted = list(columns) if columns is not None else list(dict.fromkeys(name for each in names.values() for name in each))
+
+    # A layout says where each wanted column stands in a file (-1: nowhere).
+    layouts: dict[tuple[int, ...], list[str]] = {}
+    files: Counter = Counter()
+    for kind in kinds:
+        own = names[kind["header"]]
+        layout = tuple(own.index(name) if name in own else -1 for name in wanted)
+        layouts.setdefault(layout, []).append(kind["header"])
+        files[layout] += kind["files"]
+    usual, *others = [layout for layout, _ in files.most_common()] or [(-1,) * len(wanted)]
+
+    width = max(map(len, names.values()), default=1)
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    reader = spark.read.schema(schema).options(**{"header": True, "inferSchema": False, **(options or {})})
+    rows = source_file_lineage(reader.csv(_paths(source))) if kinds else None
+    if rows is None:
+        fields = [*((name, "string") for name in wanted), ("_source_file", "string")]
+        fields += [(landed_column, "timestamp")] if landed_column else []
+        return spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in fields))
+    if landed_column:
+        rows = rows.withColumn("_landing_time", F.col("_metadata.file_modification_time"))
+    if others:
+        number = F.coalesce(*[F.when(F.col("header").isin(layouts[layout]), i) for i, layout in enumerate(others)])
+        # Written, so that Spark knows the list's size when it plans the join.
+        path = scratch_dir(spark, "file-layouts")
+        headers.select(F.col("path").alias("_source_file"), number.alias("_layout")).where("_layout is not null").write.parquet(path)
+        rows = rows.join(spark.read.parquet(path), "_source_file", "left")
+
+    def value(at: int) -> Column:
+        """The wanted column number ``at``, from where the row's file has it."""
+        field = lambda layout: F.col(f"_c{layout[at]}") if layout[at] >= 0 else F.lit(None).cast("string")
+        chosen = None
+        for i, layout in enumerate(others):
+            if layout[at] != usual[at]:
+                test = F.col("_layout") == i
+                chosen = F.when(test, field(layout)) if chosen is None else chosen.when(test, field(layout))
+        return field(usual) if chosen is None else chosen.otherwise(field(usual))
+
+    landed = [F.col("_landing_time").alias(landed_column)] if landed_column else []
+    return rows.select(*[value(i).alias(name) for i, name in enumerate(wanted)], "_source_file", *landed)

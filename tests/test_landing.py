@@ -7,10 +7,15 @@ from __future__ import annotations
 
 import os
 
+from datetime import datetime, timedelta, timezone
+
+import pytest
 from pyspark.sql import functions as F
 
+from strata.plans import incremental
 from strata.plans.ingest import bronze_frame
 from strata.sources.landing import parse_header, read_csv_folder, skip_reason
+from strata.streaming import streams
 
 
 def _write(path: str, text: str) -> None:
@@ -63,3 +68,60 @@ def test_parse_header_names_like_spark():
     assert parse_header("k,k,") == ["k0", "k1", "_c2"]
     assert parse_header('id,"a,b"') == ["id", "a,b"]
     assert parse_header(None) is None
+
+
+# One file each: what spreadsheets and export scripts write before, between and after the lines.
+ODD_FILES = {
+    "plain": "id,nome,valor\n1,Ana,2.5\n2,,\n",
+    "mark": "\ufeffid,nome,valor\n1,Ana,2.5\n2,Bo,3\n",
+    "blank first": "\nid,nome,valor\n1,Ana,2.5\n",
+    "blanks": "\r\n  \r\n\nid,nome,valor\r\n\r\n1,Ana,2.5\r\n\n2,Bo,3\r\n\n",
+    "mark and blank": "\ufeff\nid,nome,valor\n1,Ana,2.5\n",
+    "header only": "\ufeffid,nome,valor\n",
+    "short and long lines": "id,nome,valor\n1\n2,Bo,3,4,5\n",
+    "no last line end": 'id,nome,valor\n"1","A,na",2.5',
+    "repeated header": "id,nome,valor\nid,nome,valor\n1,Ana,2.5\n",
+    "quoted header": '"id","nome","valor"\n1,Ana,2.5\n',
+}
+
+
+def _batch(spark, raw, work):
+    return read_csv_folder(spark, raw)
+
+
+def _incremental(spark, raw, work):
+    incremental.ingest_new_files(spark, raw, f"{work}/bronze", datetime.now(timezone.utc) + timedelta(days=1))
+    return incremental.read_ingested_bronze(spark, f"{work}/bronze")
+
+
+def _streamed(spark, raw, work):
+    streams.raw_files_to_bronze(spark, raw, f"{work}/bronze", f"{work}/checkpoint")
+    return streams.read_streamed_bronze(spark, f"{work}/bronze")
+
+
+@pytest.mark.parametrize("read", [_batch, _incremental, _streamed])
+def test_odd_files_give_the_rows_that_spark_reads(spark, tmp_dir, read):
+    expected = []
+    for name, text in ODD_FILES.items():
+        _write(f"{tmp_dir}/raw/{name}.csv", text)
+        expected += [tuple(row) for row in spark.read.csv(f"{tmp_dir}/raw/{name}.csv", header=True).select("id", "nome", "valor").collect()]
+    # Another order of columns, also behind a byte-order mark.
+    _write(f"{tmp_dir}/raw/turned.csv", "\ufeff\nvalor,id\n9,7\n")
+    found = read(spark, f"{tmp_dir}/raw", tmp_dir).select("id", "nome", "valor").collect()
+    key = lambda row: [value or "" for value in row]
+    assert sorted(map(tuple, found), key=key) == sorted([*expected, ("7", None, "9")], key=key)
+
+
+def test_other_separators_reach_the_header_too(spark, tmp_dir):
+    _write(f"{tmp_dir}/raw/a.csv", "id;nome\n1;a,b\n")
+    _write(f"{tmp_dir}/raw/b.csv", "nome;id\nc;2\n")
+    assert {tuple(row)[:2] for row in read_csv_folder(spark, f"{tmp_dir}/raw", options={"sep": ";"}).collect()} == {("1", "a,b"), ("2", "c")}
+
+
+def test_many_files_are_read_in_one_scan(spark, tmp_dir):
+    for i in range(30):
+        _write(f"{tmp_dir}/raw/{i}.csv", f"id,x\n{i},a\n" if i % 5 else f"x,id\na,{i}\n")
+    df = read_csv_folder(spark, f"{tmp_dir}/raw")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan csv") == 1 and "SortMergeJoin" not in plan
+    assert sorted(int(row.id) for row in df.collect()) == list(range(30))

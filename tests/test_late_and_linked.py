@@ -16,7 +16,7 @@ from strata.functions.casts import cast_date
 from strata.plans import customers, jobs, quality, sales
 from strata.plans.incremental import committed_version, merge_batch
 from strata.plans.refresh import refresh_tables
-from strata.sources.landing import _arrow_uri, read_csv_folder, skip_reason
+from strata.sources.landing import read_csv_folder, skip_reason
 from strata.streaming import streams
 from tests.conftest import data_dir
 
@@ -120,11 +120,10 @@ def test_a_folder_named_raw_below_an_entity_is_not_read(spark):
     assert {row.path: row.reason for row in rows.select("path", skip_reason(F.col("path")).alias("reason")).collect()} == reasons
 
 
-def test_headers_are_opened_by_uris_that_arrow_knows(spark, tmp_dir):
-    assert _arrow_uri("s3a://bucket/a b/x.csv") == "s3://bucket/a%20b/x.csv"
-    assert _arrow_uri("file:/tmp/x%.csv") == "file:///tmp/x%25.csv"
+def test_paths_with_spaces_and_percent_signs_are_read(spark, tmp_dir):
     write_csv(f"{tmp_dir}/with space", "a b.csv", ["id", "1"])
-    assert read_csv_folder(spark, f"{tmp_dir}/with space").first().id == "1"
+    write_csv(f"{tmp_dir}/with space", "x%.csv", ["name,id", "n,2"])
+    assert {row.id for row in read_csv_folder(spark, f"{tmp_dir}/with space").collect()} == {"1", "2"}
 
 
 def test_a_missing_column_keeps_the_old_tables_and_stops_that_entity_only(spark, tmp_dir):
