@@ -140,3 +140,29 @@ def customers_without_sales(sales: DataFrame, customers: DataFrame, as_of: date
     )
 
 
+def customer_survival(sales: DataFrame, std: DataFrame, stopped_before: date = date(2026, 4, 1)) -> DataFrame:
+    """Per state: the estimated share of customers still buying n months after their first purchase.
+
+    A customer whose last sale is before ``stopped_before`` has stopped; how long the
+    others go on is not known yet, so they count only for the months seen so far (a
+    product-limit estimate). ``std`` holds standardised customers; the walk-in customer is left out.
+    """
+    months = lambda day: F.year(day) * 12 + F.month(day)
+    bought = sales.where(F.col("cliente_id") != WALK_IN).groupBy("cliente_id").agg(
+        F.min("data_venda").alias("first"), F.max("data_venda").alias("last")
+    )
+    states = std.select(F.col("id").alias("cliente_id"), F.col("estado_std").alias("estado"))
+    lives = bought.join(states, "cliente_id", "left").select(
+        F.coalesce("estado", F.lit("unknown")).alias("estado"), (months("last") - months("first")).alias("months"),
+        (F.col("last") < F.lit(stopped_before)).alias("stopped"),
+    )
+    # From here on, one row per state and month.
+    ended = lives.groupBy("estado", "months").agg(F.count(F.lit(1)).alias("customers"), F.count_if("stopped").alias("stopped"))
+    every = ended.groupBy("estado").agg(F.max("months").alias("longest")).select(
+        "estado", F.explode(F.sequence(F.lit(0), "longest")).alias("months")
+    )
+    filled = every.join(ended, ["estado", "months"], "left").na.fill(0, ["customers", "stopped"])
+    in_state = Window.partitionBy("estado").orderBy("months")
+    at_risk = filled.withColumn("at_risk", F.sum("customers").over(in_state.rowsBetween(0, Window.unboundedFollowing)))
+    going_on = F.product(1 - F.col("stopped") / F.col("at_risk")).over(in_state.rowsBetween(Window.unboundedPreceding, 0))
+    return at_risk.select("estado", "months", "at_risk", "stopped", going_on.alias("survival"))

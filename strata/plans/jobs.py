@@ -18,7 +18,9 @@ from strata.functions.text import method_key
 from strata.operators.audit import ingest_timestamp, processed_timestamp
 from strata.operators import contract as contract_ops
 from strata.operators.contract import apply_contract
-from strata.plans import compaction, current, customers, gold, models, publish, quality, recommend, refine, sales
+from strata.plans import (
+    compaction, current, customers, drift, gold, infer, matching, models, publish, quality, recommend, refine, repair, sales,
+)
 from strata.plans.ingest import read_bronze, write_bronze
 from strata.plans.context import contracts, silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
@@ -213,6 +215,16 @@ def customers_without_sales_job(spark: SparkSession, root: str, as_of: date = da
     )
 
 
+def customer_survival_job(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_survival(current.current_sales(spark, root), _customers_std(spark, root))
+
+
+def customer_fuzzy_match_job(spark: SparkSession, root: str) -> DataFrame:
+    cur = _write_read(spark, current.current_customers(spark, root), "current_customers")
+    people = customers.resolve_entities(silver_with_lineage(spark, root, "clientes"), cur)
+    return matching.fuzzy_matches(customers.standardize(cur), people)
+
+
 # Quality, lineage and audit ------------------------------------------------------
 
 def _bronze(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -278,6 +290,26 @@ def bronze_silver_reconciliation_job(spark: SparkSession, root: str) -> DataFram
     return parts[0].unionByName(parts[1])
 
 
+def silver_format_repair_job(spark: SparkSession, root: str, entity: str = "vendas") -> DataFrame:
+    """Write silver rows with amounts and dates in local form repaired, and the record of repairs; return the rows."""
+    return repair.write_repaired(
+        _bronze(spark, root, entity), silver_contract(spark, root, entity),
+        scratch_dir(spark, f"repaired_{entity}"), scratch_dir(spark, f"repairs_{entity}"),
+    )
+
+
+def infer_contract_job(spark: SparkSession, root: str) -> DataFrame:
+    """Propose a contract for every entity from its raw text, and write it as a contract document."""
+    entities = {entity: (_bronze(spark, root, entity), columns) for entity, columns in ENTITY_COLUMNS.items()}
+    return infer.propose_contracts(spark, entities, scratch_dir(spark, "proposed_contracts"))
+
+
+def landing_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    compared = {"vendas": (("quantidade", "valor_total"), ("metodo_pagto",)), "clientes": ((), ("estado", "status"))}
+    parts = [drift.landing_drift(silver_with_lineage(spark, root, entity), entity, *columns) for entity, columns in compared.items()]
+    return parts[0].unionByName(parts[1])
+
+
 def late_rows_report_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_rows_report(silver_with_lineage(spark, root, "vendas"))
 
