@@ -89,12 +89,19 @@ class ByteBpe:
             self._model.id_to_piece(i).translate(to_byte).encode("latin-1") for i in range(len(tokens))
         ]
         self._whole = {token: rank for rank, token in enumerate(tokens)}
-        split = regex.compile(pattern).findall
-        self.encode = SubwordEncoder(lambda pieces: list(map(split, pieces)), self._encode_words).encode
+        self._split = regex.compile(pattern).findall
+        self.encode = SubwordEncoder(self._encode_pieces).encode
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self._bytes.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Each distinct pre-token of the pieces is encoded once."""
+        cut = list(map(self._split, pieces))
+        words = list(set().union(*cut))
+        ids = dict(zip(words, self._encode_words(words)))
+        return [ids[each[0]] if len(each) == 1 else b"".join([ids[word] for word in each]) for each in cut]
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """A pre-token that is a token by itself keeps that id; the others are merged."""
         raw = [word.encode() for word in words]
@@ -124,10 +131,10 @@ def encode_documents(docs: DataFrame, rank_file: bytes, id_column: str = "doc_id
         coder = _coder(rank_file, pattern)
 
         def piece(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = coder.encode([text or "" for text in batch.column(text_column).to_pylist()])
-            columns = {id_column: batch.column(id_column), "token_ids": pa.array(ids, pa.binary())}
+            ids = coder.encode(batch.column(text_column))
+            columns = {id_column: batch.column(id_column), "token_ids": ids}
             if with_decoded:
-                columns["decoded"] = pa.array([coder.decode(each) for each in ids], pa.binary())
+                columns["decoded"] = pa.array([coder.decode(each) for each in ids.to_pylist()], pa.binary())
             return pa.RecordBatch.from_pydict(columns)
 
         return piece

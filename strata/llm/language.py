@@ -11,6 +11,7 @@ counts n-grams over a bounded sample of labelled texts per language.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,9 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 GRAMS = (1, 2, 3)
 SWITCH = 8.0  # log-odds that a change of language costs
-WORDS = re.compile(r"[^\W\d_]+").findall
+# Number signs such as fractions and circled digits count as word characters for ``re``, but are no letters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORDS = re.compile(rf"[^\W\d_{_SIGNS}]+").findall
 REMEMBERED = 300_000
 
 # First code points of blocks, and the script that holds from there on.
@@ -45,15 +48,16 @@ def word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     codes = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), "<u4").astype(np.uint64)
     ends = np.cumsum([len(word) + 2 for word in words])
     starts = np.concatenate([[0], ends[:-1]])
+    last = np.repeat(ends, np.diff(ends, prepend=0))
     grams = []
     for n in GRAMS:
         mixed = np.full(len(codes), n, np.uint64)
         for k in range(n):
             mixed = (mixed ^ np.roll(codes, -k)) * np.uint64(0x9E3779B97F4A7C15)
             mixed ^= mixed >> np.uint64(29)
-        grams.append(mixed % np.uint64(BUCKETS))
+        grams.append(np.where(np.arange(len(codes)) + n <= last, mixed % np.uint64(BUCKETS), np.uint64(BUCKETS)))
     script = _SCRIPT_OF[np.searchsorted(_SCRIPT_STARTS, codes[starts + 1], "right") - 1]
-    # An n-gram that begins at a word's last marks runs into the next word; it is as common in every language.
+    # What would run into the next word is in a bucket of its own, which has no weight.
     return np.stack(grams, 1).astype(np.int64), starts, script
 
 
@@ -62,7 +66,7 @@ class LanguageModel:
     """Log-probabilities of n-gram buckets per language, and the scripts each language is written in."""
 
     languages: tuple[str, ...]
-    grams: np.ndarray  # buckets x languages
+    grams: np.ndarray  # buckets x languages; the last bucket is zero
     scripts: np.ndarray  # scripts x languages, true where seen
 
     def word_scores(self, words: list[str]) -> np.ndarray:
@@ -72,38 +76,46 @@ class LanguageModel:
         return np.where(allowed | ~allowed.any(1, keepdims=True), scores, scores.min(1, keepdims=True) - 50).astype(np.float32)
 
 
-def fit_languages(docs: DataFrame, rows_each: int = 2000, most_languages: int = 256) -> LanguageModel:
+def fit_languages(docs: DataFrame, rows_each: int = 2000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` (null languages teach nothing).
 
-    About ``rows_each`` texts of each of the ``most_languages`` most frequent languages are
-    read, chosen by the hash of their doc_id.
+    About ``rows_each`` texts of each language are read, chosen by the hash of their doc_id.
     """
     known = docs.where("lang is not null and text is not null")
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
+    sizes = known.groupBy("lang").count().collect()
     languages = tuple(sorted(row["lang"] for row in sizes))
     if not languages:
-        return LanguageModel((UNKNOWN,), np.zeros((BUCKETS, 1)), np.ones((len(_SCRIPT_NAMES), 1), bool))
-    share = F.lit(0.0)
-    for row in sizes:
-        share = F.when(F.col("lang") == row["lang"], min(1.0, rows_each / row["count"])).otherwise(share)
+        return LanguageModel((UNKNOWN,), np.zeros((BUCKETS + 1, 1)), np.ones((len(_SCRIPT_NAMES), 1), bool))
+    shares = F.create_map(*[F.lit(x) for row in sizes for x in (row["lang"], min(1.0, rows_each / row["count"]))])
+    share = F.try_element_at(shares, F.col("lang"))
     sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = np.zeros((len(languages), BUCKETS + len(_SCRIPT_NAMES)), np.int64)
+        number = {language: i for i, language in enumerate(languages)}
+        grams: dict[str, np.ndarray] = {}
+
+        def counted() -> pa.RecordBatch:
+            slots = {language: np.flatnonzero(row) for language, row in grams.items()}
+            return pa.RecordBatch.from_pydict({
+                "language": pa.array(np.repeat([number[each] for each in slots], list(map(len, slots.values()))), pa.int32()),
+                "slot": pa.array(np.concatenate(list(slots.values())), pa.int32()),
+                "n": pa.array(np.concatenate([grams[each][at] for each, at in slots.items()]), pa.int64()),
+            })
+
         for batch in batches:
             for piece in pieces(batch):
+                if len(grams) > 64:  # languages counted at once
+                    yield counted()
+                    grams = {}
                 texts = piece.column("text").to_pylist()
                 for lang, text in zip(piece.column("lang").to_pylist(), texts):
                     if words := WORDS(text.lower()):
                         found, _, script = word_grams(words)
-                        row = grams[languages.index(lang)]
-                        row[:BUCKETS] += np.bincount(found.ravel(), minlength=BUCKETS)
+                        row = grams.setdefault(lang, np.zeros(BUCKETS + len(_SCRIPT_NAMES), np.int64))
+                        row[:BUCKETS] += np.bincount(found.ravel(), minlength=BUCKETS + 1)[:BUCKETS]
                         row[BUCKETS:] += np.bincount(script, minlength=len(_SCRIPT_NAMES))
-        language, slot = np.nonzero(grams)
-        yield pa.RecordBatch.from_pydict({
-            "language": pa.array(language, pa.int32()), "slot": pa.array(slot, pa.int32()),
-            "n": pa.array(grams[language, slot], pa.int64()),
-        })
+        if grams:
+            yield counted()
 
     # One row per language and bucket at most, whatever the size of the corpus.
     sums = sample.mapInArrow(count, "language int, slot int, n bigint").groupBy("language", "slot").agg(F.sum("n").alias("n"))
@@ -112,7 +124,8 @@ def fit_languages(docs: DataFrame, rows_each: int = 2000, most_languages: int =
     counts[table["slot"], table["language"]] = table["n"]
     grams, scripts = counts[:BUCKETS] + 0.5, counts[BUCKETS:]
     seen = scripts > 0.001 * np.maximum(scripts.sum(0), 1)
-    return LanguageModel(languages, np.log(grams / grams.sum(0)), seen)
+    weights = np.log(grams / grams.sum(0))
+    return LanguageModel(languages, np.concatenate([weights, np.zeros((1, len(languages)))]), seen)
 
 
 def label_words(scores: np.ndarray, sizes: np.ndarray, switch: float = SWITCH) -> np.ndarray:

@@ -92,10 +92,16 @@ def find_licenses(text: Column, templates: tuple[LicenseTemplate, ...] = PHRASES
             F.transform(words, lambda word, i: F.struct(word.alias("word"), i.alias("at"))),
             lambda hit: hit["word"].isin(anchors),
         )
-        proposed = F.flatten(F.transform(hits, lambda hit: F.flatten(F.transform(index, lambda template: F.transform(
+        # Each proposal is one number, so that repeats are found by hashing: the start, then the template in the low bits.
+        numbered = lambda start, template: F.shiftleft(start.cast("bigint"), 16).bitwiseOR(template["number"].cast("bigint"))
+        proposed = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.flatten(F.transform(index, lambda template: F.transform(
             F.filter(template["rare"], lambda rare: rare["word"] == hit["word"]),
-            lambda rare: F.struct((hit["at"] - rare["at"]).alias("start"), template.alias("template")),
-        )))))
+            lambda rare: numbered(hit["at"] - rare["at"], template),
+        ))))))
+        opened = lambda number: F.struct(
+            F.shiftright(number, 16).cast("int").alias("start"),
+            F.get(index, number.bitwiseAND(F.lit(0xFFFF)).cast("int")).alias("template"),
+        )
 
         def holds(place: Column) -> Column:
             start, template = place["start"], place["template"]
@@ -117,7 +123,7 @@ def find_licenses(text: Column, templates: tuple[LicenseTemplate, ...] = PHRASES
                 template["number"].alias("number"), (F.size(same) / F.size(template["words"])).alias("score"),
             )
 
-        return F.array_distinct(F.transform(F.filter(proposed, holds), scored))
+        return F.transform(F.filter(F.transform(proposed, opened), holds), scored)
 
     possible = text.rlike("(?i)" + "|".join(anchors))
     return F.when(possible, bind(F.regexp_extract_all(lower_ascii(text), F.lit(WORD), F.lit(0)), places))

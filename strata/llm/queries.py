@@ -12,7 +12,7 @@ from strata.llm import (
     token_store,
 )
 from strata.llm.native import lower_ascii
-from strata.llm.url_reputation import UrlRule, judge_pages
+from strata.llm.url_reputation import UrlRule, judge_pages, thin_page
 from strata.workspace import scratch_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -105,8 +105,8 @@ def judge_corpus_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def judge_page_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """Host, path, fitting rule and verdict of every page."""
-    return judge_pages(table(spark, folder, "pages"), URL_RULES)
+    """Host, path, fitting rule and verdict of every page; hosts answer for pages of too little text."""
+    return judge_pages(table(spark, folder, "pages"), URL_RULES, thin_page(F.col("html")))
 
 
 def benchmark_items(benchmark: DataFrame) -> DataFrame:

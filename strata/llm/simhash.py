@@ -15,7 +15,7 @@ group. Equal fingerprints are joined once, however many texts share them.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, combinations
+from itertools import accumulate, chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -163,7 +163,7 @@ def fingerprint_links(fingerprints: DataFrame, distance: int = 2) -> DataFrame:
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
-        for batch in (*batches, None):
+        for batch in chain(batches, [None]):
             table = pa.Table.from_batches([x for x in (rest, batch) if x is not None]) if batch or rest else None
             if table is None:
                 return

@@ -1,46 +1,87 @@
 """Subword encoding of many texts, remembering the pieces that texts share.
 
-A single space between two other visible characters always starts a new pre-token
-of a byte-level tokenizer, so a text can be cut there without changing its ids.
-The pieces between such cuts repeat a lot; each is tokenized once and kept.
+Where a single space or line end stands between two visible characters, or a mark
+follows a letter or digit, a new pre-token of a byte-level tokenizer always starts, so a
+text can be cut there without changing its ids. The pieces between such cuts repeat a
+lot: of each batch every distinct piece is looked up once, and only pieces not met
+before are tokenized.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
-CUT = re.compile(r" (?<=\S )(?=\S)").split
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Pieces remembered by one worker before it starts afresh.
-REMEMBERED = 200_000
+# Pieces remembered by one worker; beyond them, the older half is forgotten.
+REMEMBERED = 400_000
+
+
+_WORD = np.array([chr(c).isascii() and chr(c).isalnum() for c in range(256)])
+_MARK = np.array([0x20 < c < 0x7F and not chr(c).isalnum() for c in range(256)])
+
+
+def cut_points(data: np.ndarray) -> np.ndarray:
+    """True at single spaces and line ends between visible characters of UTF-8 bytes, and of ASCII marks after a word.
+
+    Characters in the blocks that hold Unicode's other spaces don't count as visible.
+    """
+    first = ((data > 0x20) & (data < 0x7F)) | ((data >= 0xC3) & (data <= 0xE0)) | (data >= 0xE4)
+    last = (data > 0x20) & (data < 0x7F)
+    last[1:] |= ((data >= 0xC3) & (data <= 0xDF))[:-1]
+    last[2:] |= ((data == 0xE0) | ((data >= 0xE4) & (data <= 0xEF)))[:-2]
+    last[3:] |= (data >= 0xF0)[:-3]
+    blank = (data == 0x20) | (data == 0x0A)
+    word = _WORD[data]
+    word[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # accented letters, not the signs among them
+    cuts = np.zeros(len(data), bool)
+    cuts[1:-1] = blank[1:-1] & last[:-2] & first[2:]
+    cuts[1:] |= word[:-1] & _MARK[data[1:]]
+    return cuts
 
 
 class SubwordEncoder:
-    """Turns texts into packed ids, given how to cut pieces into pre-tokens and how to encode those."""
-
-    def __init__(self, split: Callable[[list[str]], list[list[str]]], encode_words: Callable[[list[str]], list[bytes]]):
-        self._split = split
-        self._encode_words = encode_words
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The packed ids of each whole text."""
-        cut = [CUT(text) for text in texts]
-        heads = [parts.pop(0) for parts in cut]
-        if len(self._known) > REMEMBERED:
-            self._known = {}
+    """Turns texts into packed ids, given how to encode a list of distinct pieces."""
+
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]]):
+        self._encode_pieces = encode_pieces
+        self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
+
+    def _ids(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of distinct pieces."""
+        if len(self._known) > REMEMBERED // 2:
+            self._known, self._older = {}, self._known
         known = self._known
-        found = [list(map(known.get, parts)) for parts in cut]
-        fresh = list({part for parts, ids in zip(cut, found) for part, each in zip(parts, ids) if each is None})
-        pieces = self._split([" " + part for part in fresh] + heads)
-        # A pre-token with its space may be known as a whole piece.
-        ids = {word: known.get(word[1:]) if word[0] == " " else None for word in set().union(*pieces)}
-        words = [word for word, each in ids.items() if each is None]
-        ids.update(zip(words, self._encode_words(words)))
-        packed = [ids[each[0]] if len(each) == 1 else b"".join([ids[word] for word in each]) for each in pieces]
-        known.update(zip(fresh, packed))
-        return [
-            head + b"".join([each or known[part] for part, each in zip(parts, ids)])
-            for head, parts, ids in zip(packed[len(fresh):], cut, found)
-        ]
+        found = list(map(known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        fresh = []
+        for i in missing:
+            ids = self._older.get(pieces[i])
+            if ids is None:
+                fresh.append(i)
+            else:
+                known[pieces[i]] = found[i] = ids
+        for i, ids in zip(fresh, self._encode_pieces([pieces[i].decode() for i in fresh]) if fresh else []):
+            known[pieces[i]] = found[i] = ids
+        return found
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each whole text; a null text has none."""
+        texts = pc.fill_null(texts, "").cast(pa.large_binary())
+        bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        if bounds[0] == bounds[-1]:
+            return pa.array([b""] * len(texts), pa.binary())
+        data = np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        cuts = np.append(cut_points(data), True)
+        cuts[bounds] = True
+        edges = np.flatnonzero(cuts)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        ids = pa.array(self._ids(coded.dictionary.to_pylist()), pa.large_binary()).take(coded.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[ids.offset:ids.offset + len(ids) + 1]
+        of_texts = ends[np.searchsorted(edges, bounds)]
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(of_texts), ids.buffers()[2]]).cast(pa.binary())

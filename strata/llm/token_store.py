@@ -21,13 +21,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm.batches import map_pieces
-from strata.llm.bpe import SPLIT_PATTERN, byte_characters
 from strata.llm.subwords import SubwordEncoder
 
 SAMPLE = 256  # every so many values, the position of one high part is kept
@@ -92,17 +90,21 @@ def _encoder(tokenizer_json: str, width: int) -> SubwordEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel" or tokenizer.normalizer is not None:
         raise ValueError("the token store needs a byte-level tokenizer without a normalizer")
-    split = regex.compile(SPLIT_PATTERN).findall
-    spell = dict(zip(range(256), byte_characters()))
-    code = {2: "H", 4: "I"}[width]
-    packs = [struct.Struct(f"<{n}{code}").pack for n in range(32)]
+    tokenizer.encode_special_tokens = True
+    # A byte-level token has one character for each of its bytes.
+    size = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for token, number in tokenizer.get_vocab().items():
+        size[number] = len(token)
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        tokenize = tokenizer.model.tokenize
-        ids = [[token.id for token in tokenize(word.encode().decode("latin-1").translate(spell))] for word in words]
-        return [packs[len(each)](*each) if len(each) < len(packs) else struct.pack(f"<{len(each)}{code}", *each) for each in ids]
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        """All pieces in one call; the bytes that the tokens stand for tell where each piece ends."""
+        ids = np.array(tokenizer.encode_batch_fast([pieces], is_pretokenized=True, add_special_tokens=False)[0].ids, f"<u{width}")
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, pieces)), np.int64, len(pieces)))
+        at = (width * (np.searchsorted(np.cumsum(size[ids]), ends) + 1)).tolist()
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in zip([0, *at], at)]
 
-    return SubwordEncoder(lambda parts: list(map(split, parts)), encode_words)
+    return SubwordEncoder(encode_pieces)
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], width: int, block_tokens: int) -> Iterator[pa.RecordBatch]:
@@ -156,7 +158,7 @@ def write_token_store(docs: DataFrame, tokenizer_json: str, path: str, end_id: i
         encoder = _encoder(tokenizer_json, width)
 
         def piece(batch: pa.RecordBatch) -> pa.RecordBatch:
-            ids = [each + end for each in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
+            ids = [each + end for each in encoder.encode(batch.column("text")).to_pylist()]
             names = batch.column("id")
             at = np.where(names.is_null(), 0, np.searchsorted(bounds, names.fill_null(0), "right"))
             return pa.RecordBatch.from_pydict(

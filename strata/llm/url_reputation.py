@@ -1,7 +1,8 @@
 """URL filter: explicit rules first, then what is known of a page's host.
 
 A rule names a host and a path; it holds for the host's subdomains too, and the
-longest one wins. Where no rule fits, the host decides. Its share of bad pages is
+longest one wins. Where no rule fits, the host decides, by what its pages turned out to
+hold; a rule against one path says nothing about the rest of a host. Its share of bad pages is
 shrunk: labelled pages of a suffix, a registered domain and a host are counted, and
 each level's rate is drawn towards the level above it as strongly as the rates of
 that level agree with each other (a beta-binomial prior by moments). A page is
@@ -14,12 +15,14 @@ and nothing is held against it. Repeated pages count as often as they occur.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.native import lower_ascii
+from strata.llm.native import bind, lower_ascii
+from strata.llm.quality_rules import SPACE, repeated_words
 
 
 @dataclass(frozen=True)
@@ -64,17 +67,41 @@ def _shrunk(counts: DataFrame, parent: str, low: float = 1.0, high: float = 1000
     return F.col(parent), F.lit(min(max(strength, low), high))
 
 
-def host_reputation(pages: DataFrame, bad: str = "bad") -> DataFrame:
+def visible_text(html: Column) -> Column:
+    """A page's text without scripts, styles, comments and tags."""
+    hidden = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    return F.regexp_replace(html, hidden, " ")
+
+
+def thin_page(html: Column) -> Column:
+    """True for a page with too little or too repetitive text to be of use; null without any page."""
+    words = F.filter(F.split(visible_text(html), SPACE), lambda word: word != "")
+    return F.when(html.isNotNull(), bind(words, lambda words: F.coalesce(
+        (F.size(words) < 50) | (100 * repeated_words(words) > 50 * F.size(words)), F.lit(True)
+    )))
+
+
+def host_suffix(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """The longest of ``suffixes`` that a host ends in (such as ``co.uk``), else its last name."""
+    found = F.substring_index(host, ".", -1)
+    for suffix in sorted(suffixes, key=len):
+        found = F.when(host.endswith(f".{suffix}"), F.lit(suffix)).otherwise(found)
+    return found
+
+
+def host_reputation(pages: DataFrame, bad: str = "bad", suffixes: Sequence[str] = ()) -> DataFrame:
     """Per ``host``: labelled pages, and mean and lower bound of the share of bad ones.
 
     ``pages`` has a ``host`` and a boolean ``bad`` that is null where a page has no label.
-    The registered domain is a host's last two names, the suffix its last.
+    The registered domain is the suffix (see ``host_suffix``) and the name before it.
     """
     count = lambda df, *by: df.groupBy(*by).agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     flags = pages.select("host", F.col(bad).isNotNull().cast("bigint").alias("labelled"),
                          F.coalesce(F.col(bad).cast("bigint"), F.lit(0)).alias("bad"))
+    suffix = host_suffix(F.col("host"), suffixes)
+    names = F.size(F.split(suffix, r"\.")) + 1
     hosts = count(flags, "host").withColumns({
-        "domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1),
+        "domain": F.array_join(F.reverse(F.slice(F.reverse(F.split("host", r"\.")), F.lit(1), names)), "."), "suffix": suffix,
     })
     domains = count(hosts, "domain", "suffix")
     suffixes = count(domains, "suffix")
@@ -97,17 +124,19 @@ def host_reputation(pages: DataFrame, bad: str = "bad") -> DataFrame:
     )
 
 
-def judge_pages(pages: DataFrame, rules: list[UrlRule], most_bad: float = 0.5) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: list[UrlRule], bad: Column | None = None, most_bad: float = 0.5,
+                suffixes: Sequence[str] = ()) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the host's ``bad_at_least`` for every page.
 
-    Pages that a rule judges are the labelled ones. Others are blocked where at least
-    ``most_bad`` of their host's pages are surely bad.
+    ``bad`` tells how a page turned out (null: unknown). Pages without a rule are blocked
+    where at least ``most_bad`` of their host's pages are surely bad.
     """
     host, path = split_url(F.col("url"))
-    split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    ruled = split.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
+    outcome = F.lit(None).cast("boolean") if bad is None else bad
+    split = pages.select("page_id", host.alias("host"), path.alias("path"), outcome.alias("bad"))
+    known = host_reputation(split, suffixes=suffixes)
+    ruled = split.drop("bad").withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     blocked = F.col("rule").isin([rule.place for rule in rules if rule.verdict == "block"])
-    known = host_reputation(ruled.select("host", blocked.alias("bad")))
     surely_bad = (F.col("host") != "") & (F.col("bad_at_least") > most_bad)
     return ruled.join(known.select("host", "bad_at_least"), "host", "left").select(
         "page_id", "host", "path", "rule",

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import chat, licenses, quality_rules
-from strata.llm.url_reputation import UrlRule, judge_pages
+from strata.llm.url_reputation import UrlRule, host_reputation, host_suffix, judge_pages, thin_page
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -97,7 +100,7 @@ def test_a_large_bad_source_does_not_raise_its_own_limits(spark):
 
 
 def test_longest_rule_wins_and_hosts_answer_for_the_rest(spark):
-    rules = [UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"), UrlRule("block", "bad.net/x")]
+    rules = [UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"), UrlRule("block", "mixed.net/x")]
     pages = {
         None: ("", "", None, "allow"), "no address": ("", "", None, "allow"),
         "http://WWW.Example.com/en/1?q=/#x": ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
@@ -105,16 +108,64 @@ def test_longest_rule_wins_and_hosts_answer_for_the_rest(spark):
         "x://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "x://example.com": ("example.com", "", None, "allow"), "x://example.com#/en/": ("example.com", "", None, "allow"),
         "http://bad.net/y": ("bad.net", "/y", None, "block"), "http://new.org/": ("new.org", "/", None, "allow"),
+        # A rule against one path says nothing about the others.
+        "http://mixed.net/y": ("mixed.net", "/y", None, "allow"), "http://mixed.net/x/1": ("mixed.net", "/x/1", "mixed.net/x", "block"),
     }
-    rows = list(enumerate(pages)) + [(100 + i, f"http://bad.net/x{i}") for i in range(60)]
-    rows += [(200 + i, f"http://good{i}.com/") for i in range(200)]
-    table = spark.createDataFrame(rows, "page_id bigint, url string").withColumn("host", F.lit("clash"))
-    found = {row.page_id: (row.host, row.path, row.rule, row.verdict) for row in judge_pages(table, rules).collect()}
+    rows = [(i, url, None) for i, url in enumerate(pages)] + [(100 + i, f"http://bad.net/{i}", True) for i in range(60)]
+    rows += [(200 + i, f"http://good{i}.com/", False) for i in range(200)] + [(500 + i, f"http://mixed.net/x{i}", False) for i in range(60)]
+    table = spark.createDataFrame(rows, "page_id bigint, url string, outcome boolean").withColumn("host", F.lit("clash"))
+    found = {row.page_id: (row.host, row.path, row.rule, row.verdict) for row in judge_pages(table, rules, F.col("outcome")).collect()}
     assert len(found) == len(rows)
     for i, url in enumerate(pages):
         assert found[i] == pages[url], url
 
 
+def plain_reputation(pages: list[tuple[str, bool | None]]) -> dict[str, tuple[float, float]]:
+    """Share of bad pages and its lower bound by host: beta-binomial priors from suffix to domain to host."""
+    levels = [lambda host: host.rsplit(".", 1)[-1], lambda host: ".".join(host.split(".")[-2:]), lambda host: host]
+    known = [(host, bad) for host, bad in pages if bad is not None]
+    above = {host: sum(bad for _, bad in known) / len(known) for host, _ in pages}
+    for level in levels:
+        counts = {level(host): [0, 0] for host, _ in pages}
+        for host, bad in known:
+            counts[level(host)][0] += 1
+            counts[level(host)][1] += bad
+        rates = [bad / n for n, bad in counts.values() if n > 1]
+        mean = sum(rates) / len(rates)
+        variance = sum((rate - mean) ** 2 for rate in rates) / len(rates)
+        strength = min(max(mean * (1 - mean) / variance - 1 if variance else 1000.0, 1.0), 1000.0)
+        posterior = {host: (counts[level(host)][1] + strength * above[host], counts[level(host)][0] + strength) for host in above}
+        above = {host: alpha / weight for host, (alpha, weight) in posterior.items()}
+    deviation = {host: math.sqrt(above[host] * (1 - above[host]) / (weight + 1)) for host, (_, weight) in posterior.items()}
+    return {host: (above[host], max(above[host] - 1.64 * deviation[host], 0.0)) for host in above}
+
+
+def test_reputation_equals_plain_posteriors(spark):
+    draw = Random(3)
+    hosts = [f"{a}.site{b}.{c}" for a in ("www", "m") for b in range(6) for c in ("com", "net", "org")]
+    pages = [(host, draw.choice([True, False, False, None]) if "net" in host else draw.choice([False] * 9 + [None, True])) for host in hosts for _ in range(draw.randrange(1, 30))]
+    expected = plain_reputation(pages)
+    rows = host_reputation(spark.createDataFrame(pages, "host string, bad boolean")).collect()
+    assert len(rows) == len(expected)
+    for row in rows:
+        assert (row.bad_share, row.bad_at_least) == pytest.approx(expected[row.host])
+
+
+def test_suffixes_and_thin_pages(spark):
+    rows = spark.createDataFrame([("a.b.co.uk",), ("co.uk",), ("x.com",), ("uk",)], "host string")
+    assert [row[0] for row in rows.select(host_suffix(F.col("host"), ["co.uk"])).collect()] == ["co.uk", "uk", "com", "uk"]
+    long = " ".join(f"word{i}" for i in range(60))
+    pages = {None: None, "": True, f"<p>{long}</p>": False, f"<script>{long}</script><p>short</p>": True, f"<!-- {long} -->": True, "<b>same old words</b> " * 30: True}
+    found = spark.createDataFrame([(html,) for html in pages], "html string").select("html", thin_page(F.col("html")).alias("thin")).collect()
+    assert {row.html: row.thin for row in found} == pages
+
+
+def test_texts_with_very_many_licence_phrases(spark):
+    """100,000 phrases in one text take seconds."""
+    row = licenses.scan_licenses(documents(spark, ["mit license, " * 100_000])).select(F.size("places").alias("n"), "n_words").first()
+    assert tuple(row) == (100_000, 200_000)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     assert licenses.scan_licenses(docs).count() == quality_rules.judge_documents(docs).count() == 0

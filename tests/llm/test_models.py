@@ -28,6 +28,19 @@ def test_mixed_text_gets_a_span_for_each_language(spark):
     assert language.detect_languages(documents(spark, []), language.fit_languages(documents(spark, []))).count() == 0
 
 
+def test_scores_do_not_depend_on_the_other_rows(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
+    model = language.fit_languages(docs)
+    found = lambda rows: sorted(language.detect_languages(rows, model).collect(), key=lambda row: row.doc_id)
+    assert found(docs.repartition(1, "doc_id")) == found(docs.repartition(7)) == found(docs.orderBy("lang", "text"))
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(0, "½ ²"), (1, "①"), (2, "1 2_3"), (3, "Ⅷ ½a")], "doc_id long, text string")
+    model = language.LanguageModel(("en",), np.zeros((language.BUCKETS + 1, 1)), np.ones((len(language.SCRIPTS), 1), bool))
+    assert [row.lang_pred for row in language.detect_languages(docs, model).orderBy("doc_id").collect()] == ["und"] * 3 + ["en"]
+
+
 def test_word_labels_equal_the_best_of_all_sequences():
     draw = np.random.default_rng(1)
     sizes = np.array([0, 5, 1, 6])

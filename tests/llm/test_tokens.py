@@ -5,10 +5,14 @@ from __future__ import annotations
 import base64
 import os
 import uuid
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,6 +22,19 @@ from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, documents
 
 
+@lru_cache
+def _reference(ranks: bytes) -> tiktoken.Encoding:
+    table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+
+
+@lru_cache
+def _tokenizer(source: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(source)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 def some_texts(spark) -> list:
     docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet")
     return ODD_TEXTS + [row.text for row in docs.select("text").collect()]
@@ -38,6 +55,18 @@ def test_ids_equal_the_reference_encoder_and_decode_back(spark):
         assert decoded[row.doc_id] == text.encode()
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.text(" \n\t'.,!s1téßñ×÷à\u00a0\u2028\u3000\x1c\x85漢語\U0001f600<|>e", max_size=40), max_size=4))
+def test_pieces_never_change_the_ids(texts):
+    """Cuts at spaces, line ends and marks are where both tokenizers begin a new pre-token anyway."""
+    ranks, source = queries.tokenizer_file(queries.RANK_FILE), queries.tokenizer_file(queries.TOKENIZER_FILE).decode()
+    whole = _reference(ranks)
+    read = lambda packed, kind: [np.frombuffer(each, kind).tolist() for each in packed.to_pylist()]
+    column = pa.array(texts, pa.string())
+    assert read(bpe._coder(ranks, bpe.SPLIT_PATTERN).encode(column), "<u4") == [whole.encode_ordinary(text) for text in texts]
+    assert read(token_store._encoder(source, 2).encode(column), "<u2") == [_tokenizer(source).encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_store_returns_ids_and_starts_in_id_order(spark, tmp_dir):
     source = queries.tokenizer_file(queries.TOKENIZER_FILE).decode()
     reference = Tokenizer.from_str(source)
