@@ -11,7 +11,6 @@ counts n-grams over a bounded sample of labelled texts per language.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,9 +25,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 GRAMS = (1, 2, 3)
 SWITCH = 8.0  # log-odds that a change of language costs
-# Number signs such as fractions and circled digits count as word characters for ``re``, but are no letters.
-_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORDS = re.compile(rf"[^\W\d_{_SIGNS}]+").findall
+WORDS = re.compile(r"[^\W\d_]+").findall
 REMEMBERED = 300_000
 
 # First code points of blocks, and the script that holds from there on.
@@ -179,12 +176,13 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_column: str = "do
 
     def make():
         numbers, known = _Remembered(), np.zeros((0, len(model.languages)), np.float32)
+        lettered = np.zeros(0, bool)  # a word of number signs only, such as a fraction, has no letter
         names = np.array(model.languages, object)
 
         def piece(batch: pa.RecordBatch) -> pa.RecordBatch:
-            nonlocal numbers, known
+            nonlocal numbers, known, lettered
             if len(numbers) > REMEMBERED:
-                numbers, known = _Remembered(), known[:0]
+                numbers, known, lettered = _Remembered(), known[:0], lettered[:0]
             found = []
             for text in batch.column(text_column).to_pylist():
                 words = WORDS((text or "").lower())
@@ -192,10 +190,12 @@ def detect_languages(docs: DataFrame, model: LanguageModel, id_column: str = "do
             if len(numbers) > len(known):
                 fresh = [word for word, _ in zip(reversed(numbers), range(len(numbers) - len(known)))][::-1]
                 known = np.concatenate([known, model.word_scores(fresh)])
-            sizes = np.array([len(each) for each in found])
-            labels = label_words(known[np.concatenate(found)], sizes)
+                lettered = np.concatenate([lettered, [word.isalpha() or any(map(str.isalpha, word)) for word in fresh]])
+            words = np.concatenate(found)
+            of = np.repeat(np.arange(len(found)), [len(each) for each in found])[lettered[words]]
+            sizes = np.bincount(of, minlength=len(found))
+            labels = label_words(known[words[lettered[words]]], sizes)
             ends = np.cumsum(sizes)
-            of = np.repeat(np.arange(len(sizes)), sizes)
             counts = np.bincount(of * len(names) + labels, minlength=len(sizes) * len(names)).reshape(len(sizes), -1)
             new = np.flatnonzero(np.concatenate([[True], (labels[1:] != labels[:-1]) | (of[1:] != of[:-1])])[:len(labels)])
             spans = pa.StructArray.from_arrays([
