@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.native import bind, lower_ascii
 from strata.llm.quality_rules import SPACE, repeated_words
+from strata.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -100,7 +101,8 @@ def host_reputation(pages: DataFrame, bad: str = "bad", suffixes: Sequence[str]
                          F.coalesce(F.col(bad).cast("bigint"), F.lit(0)).alias("bad"))
     suffix = host_suffix(F.col("host"), suffixes)
     names = F.size(F.split(suffix, r"\.")) + 1
-    hosts = count(flags, "host").withColumns({
+    # Kept, as each level's rates are needed before the next: the pages are judged once.
+    hosts = materialize(count(flags, "host")).withColumns({
         "domain": F.array_join(F.reverse(F.slice(F.reverse(F.split("host", r"\.")), F.lit(1), names)), "."), "suffix": suffix,
     })
     domains = count(hosts, "domain", "suffix")
