@@ -16,7 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Pieces remembered by one worker; beyond them, the older half is forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+# New pieces encoded in one call.
+AT_ONCE = 1 << 14
 
 
 _WORD = np.array([chr(c).isascii() and chr(c).isalnum() for c in range(256)])
@@ -64,8 +66,10 @@ class SubwordEncoder:
                 fresh.append(i)
             else:
                 known[pieces[i]] = found[i] = ids
-        for i, ids in zip(fresh, self._encode_pieces([pieces[i].decode() for i in fresh]) if fresh else []):
-            known[pieces[i]] = found[i] = ids
+        for low in range(0, len(fresh), AT_ONCE):
+            part = fresh[low:low + AT_ONCE]
+            for i, ids in zip(part, self._encode_pieces([pieces[i].decode() for i in part])):
+                known[pieces[i]] = found[i] = ids
         return found
 
     def encode(self, texts: pa.Array) -> pa.Array:

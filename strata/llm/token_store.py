@@ -15,6 +15,7 @@ document id come first and read back without one. Repeated rows stay repeated.
 
 from __future__ import annotations
 
+import os
 import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -87,6 +88,7 @@ BLOCK_SCHEMA = (
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str, width: int) -> SubwordEncoder:
     """Encodes with a byte-level tokenizer file; special tokens in a text are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(tokenizer_json)
     if type(tokenizer.pre_tokenizer).__name__ != "ByteLevel" or tokenizer.normalizer is not None:
         raise ValueError("the token store needs a byte-level tokenizer without a normalizer")
