@@ -9,6 +9,7 @@ checkpoint folder and return it read back.
 
 from __future__ import annotations
 
+import secrets
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,10 @@ from strata.operators.audit import ingest_timestamp, processed_timestamp
 from strata.operators import contract as contract_ops
 from strata.operators.contract import apply_contract
 from strata.plans import (
-    compaction, current, customers, drift, gold, infer, matching, models, publish, quality, recommend, refine, repair, sales,
+    compaction, current, customers, drift, gold, infer, masking, matching, models, publish, quality, recommend, refine, repair,
+    sales,
 )
-from strata.plans.ingest import read_bronze, write_bronze
+from strata.plans.ingest import raw_to_bronze, read_bronze, write_bronze
 from strata.plans.context import contracts, silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
 from strata.workspace import run_timestamp, scratch_dir
@@ -258,6 +260,21 @@ def unread_landed_objects_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.unread_landed_objects(LandedTables(spark, root).landed_files())
 
 
+def masked_lake_copy_job(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Copy the customer deliveries with personal data masked; return the copy's silver rows.
+
+    The same key gives the same masks in every run. Without one a new key is drawn and forgotten.
+    """
+    lake, contract = scratch_dir(spark, "masked_lake"), silver_contract(spark, root, "clientes")
+    raw, bronze, silver = (f"{lake}/{layer}/clientes" for layer in ("raw", "bronze", "silver"))
+    columns = ENTITY_COLUMNS["clientes"]
+    rows = LandedTables(spark, root).landed_rows("clientes").select(*columns)
+    masking.write_masked_deliveries(rows, raw, key or secrets.token_bytes(32))
+    raw_to_bronze(spark, raw, bronze, columns)
+    refine.bronze_to_silver(spark, bronze, silver, contract)
+    return spark.read.parquet(silver).select(*contract.column_names)
+
+
 def quarantine_rejected_rows_job(spark: SparkSession, root: str) -> DataFrame:
     """Write the quarantine table of rejected sales rows beside silver and return it."""
     rows = quality.quarantine(

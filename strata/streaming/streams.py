@@ -42,7 +42,8 @@ def write_batch_rows(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     return rows.sparkSession.read.schema(tagged.schema).parquet(folder).where(F.col("_batch") == batch_id).drop("_batch")
 
 
-def _parquet_files(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
+def landed_row_files(spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int) -> DataFrame:
+    """A stream of the rows of a folder's Parquet files, in the order of the files' modification times."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.option("maxFileAge", FILE_MEMORY).parquet(folder)
 
@@ -92,7 +93,7 @@ def bronze_to_silver_stream(
     max_files_per_trigger: int = 64,
 ):
     """Apply the silver contract to bronze files as they arrive; append via the file sink."""
-    source = _parquet_files(spark, bronze_folder, schema, max_files_per_trigger)
+    source = landed_row_files(spark, bronze_folder, schema, max_files_per_trigger)
     silver = apply_contract(source, contract)  # dw_processed_at: the micro-batch time
     return run_stream(silver.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", silver_folder))
 
@@ -101,7 +102,7 @@ def silver_lineage_stream(
     spark: SparkSession, landed_folder: str, schema: T.StructType, contract: Contract, max_files_per_trigger: int = 64
 ) -> DataFrame:
     """Silver rows with ``_source_file`` and ``_landed_at`` from a stream of landed-row files."""
-    source = _parquet_files(spark, landed_folder, schema, max_files_per_trigger)
+    source = landed_row_files(spark, landed_folder, schema, max_files_per_trigger)
     return apply_contract(source, contract, keep=("_source_file", "_landed_at"), stamp=False)
 
 
