@@ -101,13 +101,14 @@ def _with_shares(measured: DataFrame) -> DataFrame:
     })
 
 
-def group_limits(measured: DataFrame, spread: float = 3.0, least_rows: int = 200) -> DataFrame:
-    """Per ``lang`` and ``source``, the largest accepted value of each measure (null: any).
+def group_limits(measured: DataFrame, spread: float = 3.0, prior_rows: int = 20) -> DataFrame:
+    """Per ``lang`` and ``source``, the largest accepted value of each measure.
 
     A set of rows puts the limit at its high value plus ``spread`` times the distance from
-    the usual value and the measure's allowance. The lowest of these holds: the limits of the
-    group, of its language and of all rows, and the middle limits of the language's groups
-    and of all groups. Groups and languages of under ``least_rows`` rows set none.
+    the usual value and the measure's allowance. A group's limit is drawn towards that of its
+    language, as if ``prior_rows`` more rows had spoken for the latter, so that few rows decide
+    little. The lowest of these holds: the limits of the group, of its language and of all
+    rows, and the middle limits of the language's groups and of all groups.
     """
     names = list(MEASURES)
     own = measured.groupBy("lang", "source").agg(
@@ -115,25 +116,25 @@ def group_limits(measured: DataFrame, spread: float = 3.0, least_rows: int = 200
     )
 
     def merged(*by: str) -> DataFrame:
-        return own.groupBy(*by).agg(F.sum("rows").alias("rows"), *[F.kll_merge_agg_double(name).alias(name) for name in names])
+        return own.groupBy(*by).agg(*[F.kll_merge_agg_double(name).alias(name) for name in names])
 
     def limit(name: str) -> Column:
         usual, high, allowance = MEASURES[name]
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(rank)) for rank in (usual, high))
         return high + spread * (high - low) + allowance
 
-    def limits(sketches: DataFrame, *by: str, least: int = least_rows) -> DataFrame:
-        return sketches.select(*by, *[F.when(F.col("rows") >= least, limit(name)).alias(name) for name in names])
-
-    groups = limits(own, "lang", "source")
-    middle = [F.percentile_approx(name, 0.5).alias(f"middle_{name}") for name in names]
+    limits = lambda sketches, *keep: sketches.select(*keep, *[limit(name).alias(name) for name in names])
+    same_language = lambda other: F.col("o.lang").eqNullSafe(F.col(f"{other}.lang"))
     languages = limits(merged("lang"), "lang").alias("l")
-    of_groups = groups.groupBy("lang").agg(*middle).alias("m")
-    everything = limits(merged(), least=0).join(groups.agg(*middle)).alias("a")
-    levels = (
-        groups.alias("o").join(languages, F.col("o.lang").eqNullSafe(F.col("l.lang")))
-        .join(of_groups, F.col("o.lang").eqNullSafe(F.col("m.lang"))).join(F.broadcast(everything))
+    weight = F.col("rows") / (F.col("rows") + prior_rows)
+    groups = limits(own, "lang", "source", "rows").alias("o").join(languages, same_language("l")).select(
+        "o.lang", "o.source",
+        *[(weight * F.col(f"o.{name}") + (1 - weight) * F.col(f"l.{name}")).alias(name) for name in names],
     )
+    middle = [F.percentile_approx(name, 0.5).alias(f"middle_{name}") for name in names]
+    of_groups = groups.groupBy("lang").agg(*middle).alias("m")
+    everything = limits(merged()).join(groups.agg(*middle)).alias("a")
+    levels = groups.alias("o").join(languages, same_language("l")).join(of_groups, same_language("m")).join(F.broadcast(everything))
 
     def lowest(name: str) -> Column:
         found = [f"o.{name}", f"l.{name}", f"m.middle_{name}"]

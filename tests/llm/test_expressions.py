@@ -99,6 +99,14 @@ def test_a_large_bad_source_does_not_raise_its_own_limits(spark):
     assert kept == {i for i, row in enumerate(rows) if row[3]}
 
 
+def test_small_groups_are_judged_too(spark):
+    # Made-up texts; every source is small, and one text of each is half symbols.
+    text = lambda i, gap: gap.join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, "en", f"s{i % 4}", text(i, " # " if i < 4 else " ")) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id bigint, lang string, source string, text string")
+    assert {row.doc_id for row in quality_rules.judge_documents(table).where("not kept").collect()} == {0, 1, 2, 3}
+
+
 def test_longest_rule_wins_and_hosts_answer_for_the_rest(spark):
     rules = [UrlRule("allow", "com/"), UrlRule("block", "example.com/en/"), UrlRule("allow", "www.example.com/en/"), UrlRule("block", "mixed.net/x")]
     pages = {
