@@ -8,7 +8,8 @@ fall short are skipped; in the others each item is scored. What passes is verifi
 enough of the question's and of the answer's word runs must occur in the passage.
 
 Scores are shares of the item's own score, from 0 to 1, so one threshold serves short
-and long items. Null or blank texts and items match nothing. Items without an answer
+and long items. Items of similar length share an index, whose passages are as long as
+they need; words weigh by their use in all items. Null or blank texts and items match nothing. Items without an answer
 are verified by the question alone. Repeated rows are each reported.
 """
 
@@ -25,12 +26,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.batches import map_pieces
+from strata.llm.native import lower_ascii
+from strata.workspace import materialize
 
 K1, B = 1.2, 0.75
 RUN = 3  # words in a run compared by the verification
 BLOCK = 8  # items in a block of the index
 INDEX_CHARACTERS = 32 << 20  # largest part of the items held by a task
 
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # what parts words in lower case, as ``words_of`` does
 _ASCII = bytes(32 if not (c >= 128 or chr(c).isalnum()) else ord(chr(c).lower()) if c < 128 else c for c in range(256))
 
 
@@ -54,27 +58,34 @@ class Match:
     answer: float
 
 
+@dataclass(frozen=True)
+class WordUse:
+    """The number of all test items, their mean length in words, and how many of them hold each word."""
+
+    items: int
+    mean: float
+    seen: dict[bytes, int]
+
+
 class ItemIndex:
-    """BM25 weights of test items, with block maxima of rare words."""
+    """BM25 weights of test items of at most ``stride`` words, with block maxima of rare words.
 
-    def __init__(self, items: list[tuple[int, str | None, str | None]], threshold: float = 0.6, overlap: float = 0.5):
-        self.threshold, self.overlap = threshold, overlap
-        parts = [(name, words_of(question), words_of(answer)) for name, question, answer in items]
-        self.items = [part for part in parts if part[1] or part[2]]
+    An item is its id and the words of its question and of its answer.
+    """
+
+    def __init__(self, items: list[tuple[int, list[bytes], list[bytes]]], stride: int, use: WordUse, threshold: float, overlap: float):
+        self.items, self.stride, self.threshold, self.overlap = items, stride, threshold, overlap
         self.runs = [(_runs(question), _runs(answer)) for _, question, answer in self.items]
         counts = [Counter(question + answer) for _, question, answer in self.items]
         sizes = [sum(count.values()) for count in counts]
-        mean = sum(sizes) / max(len(sizes), 1)
-        seen = Counter(word for count in counts for word in count)
-        self.stride = max([32, *sizes])
         self.weights: list[dict[bytes, float]] = []
         highest: dict[bytes, dict[int, float]] = defaultdict(dict)
         blocks = -(-len(counts) // BLOCK)
         self.common = np.zeros(blocks)
         for number, (count, size) in enumerate(zip(counts, sizes)):
             weights = {
-                word: math.log(1 + (len(counts) - seen[word] + 0.5) / (seen[word] + 0.5))
-                * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for word, n in count.items()
+                word: math.log(1 + (use.items - use.seen[word] + 0.5) / (use.seen[word] + 0.5))
+                * n * (K1 + 1) / (n + K1 * (1 - B + B * size / use.mean)) for word, n in count.items()
             }
             whole = sum(weights.values())
             weights = {word: weight / whole for word, weight in weights.items()}
@@ -112,9 +123,8 @@ class ItemIndex:
         bound = np.bincount(of, self.maxima[posting]) + self.common[block]
         return [(int(p), int(b)) for p, b in zip(passage[bound >= self.threshold], block[bound >= self.threshold])]
 
-    def search(self, text: str | None) -> list[Match]:
-        """The best passage of each item that the text repeats."""
-        words = words_of(text)
+    def search(self, words: list[bytes]) -> list[Match]:
+        """The best passage of each item that a text of these words repeats."""
         best: dict[int, Match] = {}
         held, present, runs = -1, set(), None
         for passage, block in self.candidates(words):
@@ -138,6 +148,16 @@ def _all_runs(words: list[bytes]) -> set[tuple[bytes, ...]]:
     return {tuple(words[i:i + n]) for n in range(1, RUN + 1) for i in range(len(words) - n + 1)}
 
 
+def index_items(items: list[tuple[int, str | None, str | None]], use: WordUse, threshold: float, overlap: float) -> list[ItemIndex]:
+    """An index for each range of item lengths, up to 32 words and from each power of two to the next."""
+    by_length = defaultdict(list)
+    for name, *texts in items:
+        question, answer = map(words_of, texts)
+        if size := len(question) + len(answer):
+            by_length[max(32, 1 << (size - 1).bit_length())].append((name, question, answer))
+    return [ItemIndex(alike, stride, use, threshold, overlap) for stride, alike in sorted(by_length.items())]
+
+
 def find_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """A row for each text and test item that it repeats: ids, passage start in words, score and overlaps.
@@ -145,19 +165,30 @@ def find_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.6,
     ``items`` has item_id, question and answer (null where there is none). All texts are
     searched for one bounded part of the items after another.
     """
-    size = items.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
-    parts = -(-size // INDEX_CHARACTERS) or 1
+    whole = F.concat_ws(" ", "question", "answer")
+    words = F.filter(F.split(lower_ascii(whole), SEPARATORS), lambda word: word != "")
+    sizes = items.select(F.length(whole).alias("characters"), F.size(words).alias("words"))
+    size, count, mean = sizes.agg(F.sum("characters"), F.count_if(F.col("words") > 0), F.avg(F.nullif("words", F.lit(0)))).first()
+    parts = -(-(size or 0) // INDEX_CHARACTERS) or 1
+    part_of = F.pmod(F.xxhash64("item_id", "question"), F.lit(parts))
+    used = items.select(part_of.alias("part"), F.explode(F.array_distinct(words)).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("seen"), F.collect_set("part").alias("parts")
+    )
+    used = materialize(used)
     kind = docs.schema[id_column].dataType.simpleString()
     schema = f"`{id_column}` {kind}, item_id bigint, start bigint, score double, question_overlap double, answer_overlap double"
     found = None
     for part in range(parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "question"), F.lit(parts)) == part)
+        chosen = items.where(part_of == part)
         rows = chosen.select(F.col("item_id").cast("bigint"), "question", "answer").orderBy("item_id", "question").collect()
-        index = ItemIndex([tuple(row) for row in rows], threshold, overlap)
+        # The words of this part of the items, with their use in all parts.
+        seen = {word.encode(): n for word, n in used.where(F.array_contains("parts", part)).select("word", "seen").collect()}
+        indexes = index_items([tuple(row) for row in rows], WordUse(count, mean or 0.0, seen), threshold, overlap)
 
-        def make(index: ItemIndex = index):
+        def make(indexes: list[ItemIndex] = indexes):
             def piece(batch: pa.RecordBatch) -> pa.RecordBatch:
-                rows = [(i, match) for i, text in enumerate(batch.column(text_column).to_pylist()) for match in index.search(text)]
+                texts = enumerate(batch.column(text_column).to_pylist())
+                rows = [(i, match) for i, text in texts for words in [words_of(text)] for index in indexes for match in index.search(words)]
                 column = lambda name, kind: pa.array([getattr(match, name) for _, match in rows], kind)
                 return pa.RecordBatch.from_arrays([
                     batch.column(id_column).take(pa.array([i for i, _ in rows], pa.int64())), column("item", pa.int64()),

@@ -101,3 +101,16 @@ def test_odd_texts_and_items(spark):
     assert {(row.doc_id, row.item_id) for row in found} == {(len(ODD_TEXTS), 1), (len(ODD_TEXTS) + 2, None)}
     assert decontaminate.find_contaminated(documents(spark, texts), items.limit(0)).count() == 0
     assert decontaminate.find_contaminated(documents(spark, []), items).count() == 0
+
+
+def test_matches_depend_on_neither_parts_nor_other_items(spark, monkeypatch):
+    folder = data_dir("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    items = queries.benchmark_items(spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = lambda items: sorted(tuple(row)[:3] + (round(row.score, 9),) for row in decontaminate.find_contaminated(docs, items).collect())
+    whole = found(items)
+    monkeypatch.setattr(decontaminate, "INDEX_CHARACTERS", 5000)
+    assert whole and found(items) == whole
+    # A very long item (made up for the test) doesn't change where the others are found.
+    long = spark.createDataFrame([(-1, " ".join(f"w{i}x" for i in range(5000)), None)], items.schema)
+    assert [row[:3] for row in found(items.unionAll(long))] == [row[:3] for row in whole]
