@@ -108,8 +108,8 @@ def silver_lineage_stream(
 
 # Dedup: first-landed version per id ------------------------------------------------------------
 
-def first_landed_writer(contract: Contract, out_path: str, keep_days: int = 180) -> Callable[[DataFrame, int], None]:
-    """A micro-batch writer that emits each sale id once: its earliest-landed version (ties: smaller path, then smaller values).
+def first_landed_writer(contract: Contract, out_path: str, keep_days: int = 180) -> Callable[[DataFrame, int], DataFrame]:
+    """A micro-batch writer that emits, and returns, each sale id once: its earliest-landed version (ties: smaller path, then smaller values).
 
     Files arrive in landing order, so an id's first version is in the first
     micro-batch that holds the id. Each batch picks, per id, its smallest row by
@@ -122,7 +122,7 @@ def first_landed_writer(contract: Contract, out_path: str, keep_days: int = 180)
     cols = contract.column_names
     order = ["_landed_at", "_source_file", *[c for c in cols if c != "id"]]
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         spark = batch.sparkSession
         first = pick_per_key(batch.select(*cols, "_source_file", "_landed_at"), "id", order, latest=False)
         first = first.select(*cols, F.col("_landed_at").alias("landed_at"))
@@ -135,7 +135,7 @@ def first_landed_writer(contract: Contract, out_path: str, keep_days: int = 180)
         except AnalysisException as error:
             if not is_absent(error):
                 raise
-        write_batch_rows(first, out_path, batch_id)
+        return write_batch_rows(first, out_path, batch_id)
 
     return write_batch
 
@@ -153,9 +153,9 @@ def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
 
 # Upsert: latest landed record per id ---------------------------------------------------------
 
-def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, key: str, order: Sequence[str],
+def upsert_stream(stream: DataFrame, table: str, checkpoint: str, key: str, order: Sequence[str],
                   extra_min: str | None = None):
-    """Merge each micro-batch into a versioned table by ``key`` (the winner by ``order`` stays).
+    """Merge each micro-batch into a current table of the catalog by ``key`` (the winner by ``order`` stays).
 
     The batch is reduced to one row per key first, then merged; replaying a batch
     after a restart merges the same rows again and changes nothing.
@@ -163,11 +163,7 @@ def upsert_stream(stream: DataFrame, table_root: str, checkpoint: str, key: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         extras = [F.min(extra_min).alias("first_seen_at")] if extra_min else []
         reduced = pick_per_key(batch, key, list(order), latest=True, extra_aggs=extras)
-        cutoff = batch.agg(F.max(order[0])).first()[0]
-        if cutoff is None:
-            return
-        merge_batch(batch.sparkSession, table_root, reduced, key, list(order), cutoff,
-                    keep_min=["first_seen_at"] if extra_min else [])
+        merge_batch(batch.sparkSession, table, reduced, key, order, keep_min=["first_seen_at"] if extra_min else [])
 
     return run_stream(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint))
 

@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import os
 import time
-from datetime import date, datetime
+import uuid
+from datetime import date, datetime, timezone
 
 from pyspark.sql import functions as F
 
 from strata.contracts import ContractSet
 from strata.functions.casts import cast_date
 from strata.plans import customers, jobs, quality, sales
-from strata.plans.incremental import committed_version, merge_batch
+from strata.plans.incremental import merge_batch, merge_new_sales, merged_until
 from strata.plans.refresh import refresh_tables
 from strata.sources.landing import read_csv_folder, skip_reason
 from strata.streaming import streams
@@ -41,15 +42,30 @@ def test_text_after_a_date_must_be_a_time(spark):
     assert {row.v: row.d for row in rows} == values
 
 
-def test_a_batch_that_landed_earlier_is_merged_too(spark, tmp_dir):
-    merge = lambda rows, day: merge_batch(
-        spark, f"{tmp_dir}/t", spark.createDataFrame(rows, "id int, landed_at timestamp, v string"), "id", ["landed_at", "v"],
-        datetime(2025, 1, day),
+def test_a_batch_that_landed_earlier_is_merged_too(spark):
+    table = f"silver.late_{uuid.uuid4().hex}"
+    merge = lambda rows: merge_batch(
+        spark, table, spark.createDataFrame(rows, "id int, landed_at timestamp, v string"), "id", ["landed_at", "v"]
     )
-    merge([(1, datetime(2025, 1, 10), "new")], 10)
-    merged = merge([(1, datetime(2025, 1, 5), "old"), (2, datetime(2025, 1, 5), "late")], 5)
+    merge([(1, datetime(2025, 1, 10), "new")])
+    merged = merge([(1, datetime(2025, 1, 5), "old"), (2, datetime(2025, 1, 5), "late")])
     assert {(row.id, row.v) for row in merged.collect()} == {(1, "new"), (2, "late")}
-    assert committed_version(spark, f"{tmp_dir}/t")["cutoff"] == datetime(2025, 1, 10)
+    assert merge([]).count() == 2
+
+
+def test_a_run_takes_only_files_landed_since_the_last_one(spark):
+    contract = ContractSet.from_dict({"silver_sold": {"columns": [
+        {"name": "id", "type": "INTEGER", "mode": "REQUIRED"}, {"name": "v", "type": "STRING"},
+    ]}}).get("silver", "sold")
+    table, day = f"silver.sold_{uuid.uuid4().hex}", lambda n: datetime(2025, 1, n, tzinfo=timezone.utc)
+    schema = "id int, v string, _source_file string, _landed_at timestamp"
+    landed = [(1, "a", "f1", day(1)), (1, "b", "f2", day(2)), (2, "c", "f3", day(3))]
+    run = lambda rows, n: {(row.id, row.v) for row in merge_new_sales(spark, table, spark.createDataFrame(rows, schema), contract, day(n)).collect()}
+    assert run(landed, 1) == {(1, "a")} and merged_until(spark, table) == day(1)
+    # Rows from before the last cutoff are not read again, were they to differ now.
+    assert run([(9, "x", "f0", day(1)), *landed[1:]], 2) == {(1, "b")}
+    assert run(landed, 1) == {(1, "b")} and merged_until(spark, table) == day(2)
+    assert run(landed, 3) == {(1, "b"), (2, "c")}
 
 
 def test_a_stream_reads_files_dated_long_before_the_newest(spark, tmp_dir):

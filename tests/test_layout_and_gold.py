@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import uuid
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from strata.contracts import ContractSet
 from strata.functions.casts import cast_timestamp
 from strata.plans import gold, publish
-from strata.plans.incremental import merge_batch, write_merged
+from strata.plans.incremental import merge_batch
 from strata.plans.jobs import gold_star_schema_job, sales_with_customer_asof_job
 from tests.conftest import data_dir
 
@@ -59,15 +60,12 @@ def test_a_table_is_rebuilt_when_its_contract_changes(spark):
     assert labels["layer"] == "silver" and labels["cluster_fields"] == "id"
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_dir):
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
+    table = f"silver.merged_{uuid.uuid4().hex}"
     rows = lambda ids, n: spark.createDataFrame([(i, n) for i in ids], "id int, n int")
-    merge_batch(spark, tmp_dir, rows(range(100), 1), "id", ["n"], datetime(2025, 1, 1))
     files = lambda table: {row[0] for row in table.select("_metadata.file_path").distinct().collect()}
-    before = merge_batch(spark, tmp_dir, rows([], 1), "id", ["n"], datetime(2025, 1, 2))
-    old = files(before)
-    # Written but never committed, as by a run that stopped.
-    write_merged(spark, tmp_dir, rows([8], 9), "id", ["n"], datetime(2025, 1, 3))
-    after = merge_batch(spark, tmp_dir, rows([7], 2), "id", ["n"], datetime(2025, 1, 3))
+    old = files(merge_batch(spark, table, rows(range(100), 1), "id", ["n"]))
+    after = merge_batch(spark, table, rows([7], 2), "id", ["n"])
     assert {row["id"]: row["n"] for row in after.collect()} == {i: 2 if i == 7 else 1 for i in range(100)}
     assert len(old - files(after)) == 1 and len(old) > 8
 

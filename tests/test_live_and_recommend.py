@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import date
 
 from strata.contracts import ContractSet
@@ -26,9 +27,10 @@ def _land(folder: str, name: str, at: int, *rows: str) -> None:
 def test_daily_summary_follows_corrections_and_late_files(spark, tmp_dir):
     raw, lake = f"{tmp_dir}/raw", f"{tmp_dir}/lake"
     os.makedirs(raw)
+    table = f"silver.live_{uuid.uuid4().hex}"
 
     def totals():
-        live.follow_sales(spark, raw, lake, f"{tmp_dir}/checkpoint", SALES, SALES.column_names, 1)
+        live.follow_sales(spark, raw, lake, table, f"{tmp_dir}/checkpoint", SALES, SALES.column_names, 1)
         rows = live.read_daily_summary(spark, lake).orderBy("sale_date").collect()
         return [(str(row["sale_date"]), row["sales"], row["revenue"], row["units"], row["customers"], row["avg_ticket"]) for row in rows]
 
