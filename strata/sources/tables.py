@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from strata.contracts import ContractSet
 from strata.sources.landing import is_read
 
-# Session setting: deal landed rows into this many partitions after the scan. Unset, rows
-# stay as the files hold them; it pays only for a table of few row groups.
-SCAN_PARTITIONS = "strata.scan.partitions"
-
 # Text columns of each entity as they land, in landing order.
 ENTITY_COLUMNS: dict[str, tuple[str, ...]] = {
     "vendas": (
@@ -60,8 +56,6 @@ class LandedTables:
         """
         cols = ENTITY_COLUMNS[entity]
         raw = self.raw(entity).where(is_read(F.col("source_file")))
-        if partitions := self.spark.conf.get(SCAN_PARTITIONS, None):
-            raw = raw.select("source_file", "landed_at", *cols).repartition(int(partitions))
         return raw.select(
             *[F.col(c) for c in cols],
             F.col("source_file").alias("_source_file"),

@@ -33,7 +33,7 @@ def touched_days(silver: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def follow_sales(spark: SparkSession, raw_folder: str, lake: str, table: str, checkpoint: str, contract: Contract,
-                 columns: Sequence[str], max_files_per_trigger: int = 64):
+                 columns: Sequence[str], max_files_per_trigger: int = 256):
     """Bring ``bronze``, ``silver`` and ``daily`` under ``lake`` and the current sales ``table`` up to date with the raw files.
 
     Files may arrive in any order: a sale's version from the latest landed file holds,
