@@ -22,7 +22,7 @@ from strata.plans.incremental import merge_batch, sales_merge_order
 from strata.plans.sales import daily_revenue
 from strata.sources.landing import read_csv_files
 from strata.streaming.streams import new_raw_files, run_stream, write_batch_rows
-from strata.workspace import materialize
+from strata.workspace import materialize, store_list
 
 DAILY_SCHEMA = "sale_date date, sales bigint, revenue double, units bigint, customers bigint, avg_ticket double, _batch long"
 
@@ -33,7 +33,7 @@ def touched_days(silver: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def follow_sales(spark: SparkSession, raw_folder: str, lake: str, table: str, checkpoint: str, contract: Contract,
-                 columns: Sequence[str], max_files_per_trigger: int = 256):
+                 columns: Sequence[str], max_files_per_trigger: int | None = None):
     """Bring ``bronze``, ``silver`` and ``daily`` under ``lake`` and the current sales ``table`` up to date with the raw files.
 
     Files may arrive in any order: a sale's version from the latest landed file holds,
@@ -43,11 +43,10 @@ def follow_sales(spark: SparkSession, raw_folder: str, lake: str, table: str, ch
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        # The file names of one micro-batch (a bounded listing).
-        files = batch.collect()
-        if not files:
+        files = store_list(batch)
+        if files.isEmpty():
             return
-        rows = ingest_timestamp(read_csv_files(session, [file["path"] for file in files], columns, landed_column="_landed_at"))
+        rows = ingest_timestamp(read_csv_files(session, raw_folder, files, columns, landed_column="_landed_at"))
         bronze = write_batch_rows(rows, f"{lake}/bronze", batch_id)
         silver = apply_contract(bronze, contract, keep=("_source_file", "_landed_at"))
         new = write_batch_rows(silver, f"{lake}/silver", batch_id)
