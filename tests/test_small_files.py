@@ -48,3 +48,13 @@ def test_live_summary_takes_small_files_together(spark, tmp_dir):
     live.follow_sales(spark, f"{tmp_dir}/raw", f"{tmp_dir}/lake", f"silver.live_{uuid.uuid4().hex}", f"{tmp_dir}/cp", SALES, COLUMNS)
     assert [(row.sales, row.revenue) for row in live.read_daily_summary(spark, f"{tmp_dir}/lake").collect()] == [(260, 650.0)]
     assert _batches(spark, f"{tmp_dir}/lake/bronze") == 1
+
+
+def test_daily_totals_and_first_versions_take_small_files_together(spark, tmp_dir):
+    _land_rows(f"{tmp_dir}/rows", 70)
+    stream = lambda: streams.silver_lineage_stream(spark, f"{tmp_dir}/rows", SCHEMA, SALES)
+    streams.write_updates(streams.daily_revenue_stream(stream()), f"{tmp_dir}/daily", f"{tmp_dir}/cp_daily")
+    assert [(row.sales, row.revenue) for row in streams.latest_totals(spark, f"{tmp_dir}/daily").collect()] == [(70, 175.0)]
+    streams.dedup_first_landed(stream(), SALES, f"{tmp_dir}/first", f"{tmp_dir}/cp_first")
+    assert streams.read_emitted(spark, f"{tmp_dir}/first").count() == 70
+    assert _batches(spark, f"{tmp_dir}/daily") == _batches(spark, f"{tmp_dir}/first") == 1
