@@ -50,6 +50,13 @@ def test_live_summary_takes_small_files_together(spark, tmp_dir):
     assert _batches(spark, f"{tmp_dir}/lake/bronze") == 1
 
 
+def test_raw_stream_takes_small_files_together(spark, tmp_dir):
+    _land_csv(f"{tmp_dir}/raw", 70)
+    streams.raw_files_to_bronze(spark, f"{tmp_dir}/raw", f"{tmp_dir}/bronze", f"{tmp_dir}/cp", COLUMNS)
+    assert streams.read_streamed_bronze(spark, f"{tmp_dir}/bronze").count() == 70
+    assert _batches(spark, f"{tmp_dir}/bronze") == 1
+
+
 def test_daily_totals_and_first_versions_take_small_files_together(spark, tmp_dir):
     _land_rows(f"{tmp_dir}/rows", 70)
     stream = lambda: streams.silver_lineage_stream(spark, f"{tmp_dir}/rows", SCHEMA, SALES)
