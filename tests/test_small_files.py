@@ -65,3 +65,24 @@ def test_daily_totals_and_first_versions_take_small_files_together(spark, tmp_di
     streams.dedup_first_landed(stream(), SALES, f"{tmp_dir}/first", f"{tmp_dir}/cp_first")
     assert streams.read_emitted(spark, f"{tmp_dir}/first").count() == 70
     assert _batches(spark, f"{tmp_dir}/daily") == _batches(spark, f"{tmp_dir}/first") == 1
+
+
+def test_a_folder_is_read_without_its_subfolders(spark, tmp_dir):
+    raw = f"{tmp_dir}/raw files/vendas"
+    _land_csv(raw, 3)
+    _land_csv(f"{raw}/ano=2025", 1)
+    _land_csv(f"{raw}/vendas", 1)
+    assert list_csv_files(spark, f"{raw}/").count() == 3
+    rows = read_csv_folder(spark, raw, COLUMNS)
+    assert sorted(row.id for row in rows.collect()) == ["0", "1", "2"]
+
+
+def test_new_files_with_the_time_of_old_ones_are_read_once(spark, tmp_dir):
+    raw, bronze, later = f"{tmp_dir}/raw", f"{tmp_dir}/bronze", START + timedelta(days=1)
+    _land_csv(raw, 3)  # files 0 and 1 have the same time
+    os.rename(f"{raw}/1.csv", f"{tmp_dir}/1.csv")
+    assert incremental.ingest_new_files(spark, raw, bronze, later, COLUMNS) == 2
+    os.rename(f"{tmp_dir}/1.csv", f"{raw}/1.csv")
+    assert incremental.ingest_new_files(spark, raw, bronze, later, COLUMNS) == 1
+    assert incremental.ingest_new_files(spark, raw, bronze, later, COLUMNS) == 0
+    assert sorted(row.id for row in incremental.read_ingested_bronze(spark, bronze).collect()) == ["0", "1", "2"]
