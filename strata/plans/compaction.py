@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.contracts import Contract
 from strata.operators.contract import q
-from strata.plans.publish import create_contract_table
+from strata.plans.publish import create_contract_table, partition_column
 
 
 def fragmented_table(
@@ -31,7 +31,12 @@ def fragmented_table(
     )
     qualified = create_contract_table(spark, target)
     cols = [f.name for f in spark.table(qualified).schema.fields]
-    df.select(*[q(c) for c in cols]).repartition(files_per_day).write.insertInto(qualified, overwrite=True)
+    # A task sorts all its rows by day, so groups of days have their own tasks, one for each file of a day.
+    groups = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // files_per_day)
+    group = F.pmod(F.xxhash64(q(partition_column(target))), F.lit(groups))
+    part = F.pmod(F.xxhash64(*[q(c) for c in cols]), F.lit(files_per_day))
+    spread = df.select(*[q(c) for c in cols]).repartitionById(groups * files_per_day, (group * files_per_day + part).cast("int"))
+    spread.write.insertInto(qualified, overwrite=True)
     return qualified
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.contracts import ContractSet
 from strata.functions.casts import cast_timestamp
-from strata.plans import gold, publish
+from strata.plans import compaction, gold, publish
 from strata.plans.incremental import merge_batch
 from strata.plans.jobs import gold_star_schema_job, sales_with_customer_asof_job
 from tests.conftest import data_dir
@@ -70,6 +70,17 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert len(old - files(after)) == 1 and len(old) > 8
 
 
+def test_many_tasks_write_a_table_with_several_files_a_day(spark):
+    days = [date(2025, 1, day) for day in range(1, 11)]
+    rows = spark.createDataFrame([(i, day) for i in range(40) for day in days], "id int, seen date")
+    rows = rows.withColumn("dw_processed_at", F.lit(datetime(2025, 2, 1)))
+    table = spark.table(compaction.fragmented_table(spark, rows, SEEN, 2, f"visits_{uuid.uuid4().hex}"))
+    files = [(row[0], os.path.basename(row[1])) for row in table.select("seen", "_metadata.file_path").distinct().collect()]
+    assert {day: sum(other == day for other, _ in files) for day in days} == dict.fromkeys(days, 2)
+    assert len({name.split("-")[1] for _, name in files}) > 2
+    assert table.select("id", "seen").exceptAll(rows.select("id", "seen")).count() == 0 and table.count() == 400
+
+
 def test_every_fact_finds_one_row_in_each_dimension(spark):
     for scale in ("sf0.001", "odd"):
         facts = gold_star_schema_job(spark, data_dir(scale)).cache()
