@@ -26,6 +26,18 @@ def test_pick_per_key_latest_with_nulls_lowest_and_nan_highest(spark):
     assert got == {1: "y", 2: "n", 3: "z"}
 
 
+def test_pick_per_key_carries_a_row_once_when_all_its_columns_are_compared(spark, capsys):
+    rows = [(1, 1, None, "x"), (1, 1, 2.0, "y"), (2, 5, float("nan"), "n"), (2, 5, 9.0, "m"), (3, None, 1.0, "z"), (3, None, 1.0, None)]
+    df = spark.createDataFrame(rows, "id int, t int, v double, s string")
+    for latest, expected in ((True, {1: "y", 2: "n", 3: "z"}), (False, {1: "x", 2: "m", 3: None})):
+        picked = pick_per_key(df, "id", ["t", "v", "s"], latest)
+        assert picked.columns == df.columns
+        assert {row["id"]: row["s"] for row in picked.collect()} == expected
+        picked.explain()
+    plans = capsys.readouterr().out
+    assert "Aggregate" in plans and "_by(" not in plans
+
+
 def test_global_position_is_a_dense_total_order(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("x"))
     ranked = global_position(df, [F.col("x").desc()], "p").collect()
