@@ -9,6 +9,7 @@ customers bear them, and spread out to their customers at the end.
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -30,9 +31,14 @@ def without_accents(names: pd.Series) -> pd.Series:
 
 
 def name_pieces(key: Column) -> Column:
-    """The distinct runs of three characters of a name, with a space before and after it."""
+    """The distinct runs of three characters of a name, with a space before and after it.
+
+    Each is a number made of its characters' code points (21 bits each), as numbers compare faster than texts.
+    """
     padded = F.concat(F.lit(" "), key, F.lit(" "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.substring(padded, i, F.lit(PIECE))))
+    code = lambda i: F.ascii(F.substring(padded, i, F.lit(1))).cast("long")
+    piece = lambda i: reduce(lambda number, at: number * (1 << 21) + code(i + at), range(1, PIECE), code(i))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(key)), piece))
 
 
 def _similar_names(names: DataFrame, least: float) -> DataFrame:
@@ -45,13 +51,17 @@ def _similar_names(names: DataFrame, least: float) -> DataFrame:
     size = F.size("pieces")
     # Without these, a name keeps too few pieces to be similar to any other.
     telling = F.slice("pieces", 1, (size - F.ceil(size * least) + 1).cast("int"))
-    index = ordered.select("city", F.explode(telling).alias("piece"), "name", "pieces")
-    one = index.select("city", "piece", F.col("name").alias("a"), F.col("pieces").alias("pieces_a"))
-    two = index.select("city", "piece", F.col("name").alias("b"), F.col("pieces").alias("pieces_b"))
+    index = ordered.select("city", F.posexplode(telling).alias("at", "piece"), "name", "pieces")
+    side = lambda x: index.select("city", "piece", F.col("name").alias(x), F.col("pieces").alias(f"pieces_{x}"),
+                                  size.alias(f"size_{x}"), (size - F.col("at")).alias(f"left_{x}"))
     shared = F.size(F.array_intersect("pieces_a", "pieces_b"))
     similarity = shared / (F.size("pieces_a") + F.size("pieces_b") - shared)
-    near = one.join(two, ["city", "piece"]).where((F.col("a") < F.col("b")) & (F.size("pieces_a") >= least * F.size("pieces_b"))
-                                                  & (F.size("pieces_b") >= least * F.size("pieces_a")))
+    # Pieces have one order in all names, so after the first one that two names share, they share no more than
+    # either has left. Most pairs can't reach the similarity then, and their pieces needn't be compared.
+    most = F.least("left_a", "left_b")
+    near = side("a").join(side("b"), ["city", "piece"]).where(
+        (F.col("a") < F.col("b")) & (most >= least * (F.col("size_a") + F.col("size_b") - most))
+    )
     return near.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= least).distinct()
 
 
