@@ -67,6 +67,15 @@ def test_daily_totals_and_first_versions_take_small_files_together(spark, tmp_di
     assert _batches(spark, f"{tmp_dir}/daily") == _batches(spark, f"{tmp_dir}/first") == 1
 
 
+def test_a_stream_looks_up_many_files_with_few_tasks(spark, tmp_dir):
+    _land_rows(f"{tmp_dir}/rows", 2 * streams.LOOKUP_TASKS)
+    stream = streams.silver_lineage_stream(spark, f"{tmp_dir}/rows", SCHEMA, SALES)
+    query = streams.write_updates(streams.daily_revenue_stream(stream), f"{tmp_dir}/daily", f"{tmp_dir}/cp")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= streams.LOOKUP_TASKS
+
+
 def test_a_folder_is_read_without_its_subfolders(spark, tmp_dir):
     raw = f"{tmp_dir}/raw files/vendas"
     _land_csv(raw, 3)
