@@ -15,6 +15,7 @@ from strata.functions.casts import cast_to, is_fractional_integer_text
 from strata.operators.contract import q, rejection_reasons, required_present
 from strata.operators.sketches import hll_estimate, misra_gries
 from strata.sources.landing import base_name, skip_reason
+from strata.workspace import materialize, session_settings
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -23,20 +24,48 @@ def utc_date(ts: Column | str) -> Column:
     return F.to_date(F.to_utc_timestamp(c, F.current_timezone()))
 
 
+SHORT_BYTES = 48
+# A task that counts values holds all different ones it meets, so tasks get this much of the files and this many values.
+COUNTED_BYTES = 16 << 20
+COUNTED_VALUES = 2_000_000
+
+
+def value_key(value: Column) -> Column:
+    """A short text as it is; a longer one as its first characters and its digest."""
+    digest = F.concat(F.rpad(F.substring(value, 1, 16), 16, " "), F.md5(value))
+    return F.when(F.octet_length(value) < SHORT_BYTES, value).otherwise(digest)
+
+
 def column_profile_approx(bronze: DataFrame, entity: str, columns: list[str]) -> DataFrame:
-    """Rows, nulls, approximate distinct count and most frequent value per text column."""
+    """Rows, nulls, approximate distinct count and most frequent value per text column.
+
+    Values are counted by ``value_key``, so that no task has to hold long texts; only the
+    most frequent value of each column is then read as a whole.
+    """
     long = bronze.select(*[q(c) for c in columns]).unpivot(
         ids=[], values=columns, variableColumnName="column_name", valueColumnName="value"
     )
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    seen = F.col("value").isNotNull()
-    return per_value.groupBy("column_name").agg(
+    per_value = long.groupBy("column_name", value_key(F.col("value")).alias("key")).agg(F.count(F.lit(1)).alias("cnt"))
+    seen = F.col("key").isNotNull()
+    profile = per_value.groupBy("column_name").agg(
         F.sum("cnt").alias("rows"),
         F.coalesce(F.sum(F.when(~seen, F.col("cnt"))), F.lit(0)).alias("nulls"),
-        F.approx_count_distinct("value", 0.01).cast("double").alias("approx_distinct"),
-        F.max_by(F.col("value"), F.when(seen, F.struct("cnt", "value"))).alias("top_value"),
+        F.approx_count_distinct("key", 0.01).cast("double").alias("approx_distinct"),
+        F.max_by(F.col("key"), F.when(seen, F.struct("cnt", "key"))).alias("top_key"),
         F.max(F.when(seen, F.col("cnt"))).alias("top_count"),
-    ).select(F.lit(entity).alias("entity"), "column_name", "rows", "nulls", "approx_distinct", "top_value", "top_count")
+    )
+    spark, split, tasks = bronze.sparkSession, "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    needed = bronze.count() * len(columns) // COUNTED_VALUES
+    with session_settings(spark, {split: COUNTED_BYTES, tasks: max(int(spark.conf.get(tasks)), needed)}):
+        profile = materialize(profile)
+    # One row for each column whose most frequent value is a long text.
+    tops = F.broadcast(profile.where(F.octet_length("top_key") >= SHORT_BYTES).select("column_name", F.col("top_key").alias("key")))
+    texts = long.where(F.octet_length("value") >= SHORT_BYTES).withColumn("key", value_key(F.col("value")))
+    found = texts.join(tops, ["column_name", "key"]).groupBy("column_name").agg(F.max("value").alias("text"))
+    return profile.join(found, "column_name", "left").select(
+        F.lit(entity).alias("entity"), "column_name", "rows", "nulls", "approx_distinct",
+        F.coalesce("text", "top_key").alias("top_value"), "top_count",
+    )
 
 
 def contract_preflight(fields: DataFrame, landed_files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.contracts import ContractSet
 from strata.operators.contract import apply_contract
-from strata.plans import current, customers, drift, infer, jobs, repair
+from strata.plans import current, customers, drift, infer, jobs, quality, repair
 from strata.plans.context import silver_contract, silver_with_lineage
 from strata.sources.tables import ENTITY_COLUMNS, LandedTables
 from tests.conftest import data_dir
@@ -43,6 +43,17 @@ def test_similar_names_equal_all_pairs(spark, scale):
         assert math.isclose(row.similarity, similarity) and row.same_person == same
 
 
+def test_long_texts_are_counted_by_a_short_key(spark):
+    note = "entrega " * 1000  # texts made up for the test, alike up to their last characters
+    rows = [(f"{note}{i % 3}", str(i)) for i in range(7)] + [(None, "7"), ("", "7")]
+    bronze = spark.createDataFrame(rows, "note string, id string")
+    assert bronze.agg(F.max(F.length(quality.value_key(F.col("note"))))).first()[0] <= quality.SHORT_BYTES
+    found = {row.column_name: row for row in quality.column_profile_approx(bronze, "vendas", ["note", "id"]).collect()}
+    assert (found["note"].top_value, found["note"].top_count, found["note"].nulls, found["note"].rows) == (f"{note}0", 3, 1, 9)
+    assert (found["id"].top_value, found["id"].top_count, found["id"].nulls) == ("7", 2, 0)
+    assert (round(found["note"].approx_distinct), round(found["id"].approx_distinct)) == (4, 8)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_survival_equals_counting_by_hand(spark, scale):
     folder = data_dir(scale)
