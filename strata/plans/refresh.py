@@ -34,10 +34,10 @@ MOST_AT_ONCE = 8  # entities refreshed side by side
 RESULT_SCHEMA = "entity string, layer string, table_name string, row_count bigint, status string"
 
 
-def missing_columns(spark: SparkSession, raw_folder: str, contract: Contract) -> list[str]:
-    """Contract columns that no file of a raw folder has in its header."""
+def missing_columns(headers: DataFrame, contract: Contract) -> list[str]:
+    """Contract columns that no file of a raw folder has in its header (``headers``: the folder's ``file_headers``)."""
     # One row per distinct header line, of which an entity has a few.
-    lines = file_headers(spark, raw_folder).select("header").distinct().collect()
+    lines = headers.select("header").distinct().collect()
     present = {name for line in lines for name in parse_header(line["header"]) or []}
     return [name for name in contract.column_names if name not in present]
 
@@ -79,10 +79,11 @@ def refresh_entity(
     try:
         contract = contracts.get("silver", entity)
         silver_table = f"{contract.dataset}.{contract.table}"
-        missing = missing_columns(spark, f"{lake_root}/raw/{entity}", contract)
+        headers = file_headers(spark, f"{lake_root}/raw/{entity}")
+        missing = missing_columns(headers, contract)
         if missing:
             raise PreflightFailed(f"{contract.key}: no raw file has the contract columns {missing}")
-        raw_to_bronze(spark, f"{lake_root}/raw/{entity}", bronze_dir, columns, run_ts)
+        raw_to_bronze(spark, f"{lake_root}/raw/{entity}", bronze_dir, columns, run_ts, headers=headers)
         published = publish_replace(spark, read_bronze(spark, bronze_dir), bronze_table)
         bronze = (entity, "bronze", bronze_table, published.count(), "ok")
     except Exception:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from strata.plans import incremental
 from strata.plans.ingest import bronze_frame
-from strata.sources.landing import parse_header, read_csv_folder, skip_reason
+from strata.sources import landing
+from strata.sources.landing import file_headers, parse_header, read_csv_folder, skip_reason
 from strata.streaming import streams
 
 
@@ -125,3 +126,23 @@ def test_many_files_are_read_in_one_scan(spark, tmp_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan csv") == 1 and "SortMergeJoin" not in plan
     assert sorted(int(row.id) for row in df.collect()) == list(range(30))
+
+
+@pytest.mark.parametrize("whole_bytes", [landing.WHOLE_BYTES, 0])
+def test_headers_are_the_first_lines_that_are_not_blank(spark, tmp_dir, monkeypatch, whole_bytes):
+    monkeypatch.setattr(landing, "WHOLE_BYTES", whole_bytes)
+    raw = os.path.join(tmp_dir, "raw", "vendas")
+    _write(f"{raw}/plain.csv", "id,x\n1,a\n")
+    _write(f"{raw}/blank.csv", "\n  \r\n id,y\r\n1,a\r\n")
+    _write(f"{raw}/marked.csv", "\ufeffid,z\n1,a\n")
+    _write(f"{raw}/only_blank.csv", " \n\n")
+    got = {row["path"].rsplit("/", 1)[-1]: row["header"] for row in file_headers(spark, raw).collect()}
+    assert got == {"plain.csv": "id,x", "blank.csv": " id,y", "marked.csv": "id,z"}
+
+
+def test_headers_are_searched_once(spark, tmp_dir):
+    raw = os.path.join(tmp_dir, "raw", "vendas")
+    _write(f"{raw}/a.csv", "id,x\n1,a\n")
+    headers = file_headers(spark, raw)
+    _write(f"{raw}/a.csv", "changed,x\n1,a\n")
+    assert [row["header"] for row in headers.collect()] == ["id,x"]
